@@ -184,9 +184,8 @@ SELECT * EXCLUDE (position), position FROM pre
 WHERE position IN ('QB', 'RB', 'FB', 'TE', 'WR')
 """
 
-BALL_PRESNAP_POSITION_SQL = f"""
-WITH {SNAPS_CTE},
-ball AS (
+BALL_CTE = """
+ball_ranked AS (
   SELECT t.game_id, t.play_id, CAST(t.time AS DATE) AS play_date, t.x, t.y,
          row_number() OVER (
            PARTITION BY t.game_id, t.play_id, CAST(t.time AS DATE)
@@ -196,8 +195,15 @@ ball AS (
     ON s.game_id = t.game_id AND s.play_id = t.play_id
    AND s.play_date = CAST(t.time AS DATE) AND t.frame_id < s.snap_frame
   WHERE t.time IS NOT NULL AND t.club = 'football'
-)
-SELECT game_id, play_id, play_date, x AS ball_x, y AS ball_y FROM ball WHERE rn = 1
+),
+ball AS (
+  SELECT game_id, play_id, play_date, x AS ball_x, y AS ball_y FROM ball_ranked WHERE rn = 1
+)"""
+
+BALL_PRESNAP_POSITION_SQL = f"""
+WITH {SNAPS_CTE},
+{BALL_CTE}
+SELECT * FROM ball
 """
 
 LAST_PRESNAP_STATE_SQL = f"""
