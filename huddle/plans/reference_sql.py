@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-JOB_MODULES = ("features", "formation", "reports")
+JOB_MODULES = ("features", "formation", "reports", "quality")
 
 
 def reference_sql() -> dict[str, str]:
