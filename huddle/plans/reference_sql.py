@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-JOB_MODULES = ("features", "formation", "reports", "quality")
+JOB_MODULES = ("features", "formation", "reports", "quality", "evaluation")
 
 
 def reference_sql() -> dict[str, str]:
