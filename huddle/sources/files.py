@@ -28,12 +28,17 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
 
 
+# Timestamp text of the CSV files: date, time and up to six fraction digits.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     null_value: str = "NA",
     check_header: bool = True,
+    timestamp_format: str = CSV_TIMESTAMP_FORMAT,
 ) -> DataFrame:
     """Read one CSV file whose header names exactly the declared columns.
 
@@ -59,6 +64,9 @@ def read_csv_table(
         .option("header", True)
         .option("enforceSchema", False)
         .option("nullValue", null_value)
+        .option("escape", '"')
+        .option("timestampNTZFormat", timestamp_format)
+        .option("timestampFormat", timestamp_format)
         .option("mode", "FAILFAST")
         .csv(path)
     )
