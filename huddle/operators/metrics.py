@@ -125,7 +125,7 @@ def pr_auc_from_counts(ranked: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
     fp_above = fp_at - F.col("neg")
     precision = tp_at / (tp_at + fp_at)
     precision_prev = F.when(tp_above + fp_above > 0, tp_above / (tp_above + fp_above)).otherwise(precision)
-    recall_step = F.col("pos") / F.col("P")
+    recall_step = F.when(F.col("P") > 0, F.col("pos") / F.col("P"))
     area = F.sum(recall_step * (precision + precision_prev) / 2)
     aggs = [F.when(F.first("P") > 0, area).alias("pr_auc")]
     return ranked.groupBy(*by).agg(*aggs) if by else ranked.agg(*aggs)

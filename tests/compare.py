@@ -95,3 +95,16 @@ def _close(a, b) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
+
+
+def sorted_rows(df, digits: int = 12) -> list[tuple]:
+    """Collected rows as normalised tuples in a stable order (nulls allowed)."""
+    return spark_rows(df, digits)[1]
+
+
+def assert_same_rows(a, b) -> None:
+    """Two DataFrames hold the same rows (order ignored, floats compared closely)."""
+    left, right = sorted_rows(a), sorted_rows(b)
+    assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
+    for i, (x, y) in enumerate(zip(left, right)):
+        assert _close(x, y), f"row {i}: {x} != {y}"

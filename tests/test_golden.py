@@ -4,6 +4,7 @@ import datetime as dt
 
 from huddle.operators import features, formation
 from tests.builders import golden_tables
+from tests.compare import assert_same_rows
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -66,7 +67,7 @@ def test_frames_at_or_after_snap_never_change_features(spark):
     base = t["tracking"].where("NOT (play_id = 1 AND frame_id >= 3)").unionByName(later)
     a = features.build_labelled_features(t["tracking"], t["plays"], t["players"], t["player_play"])
     b = features.build_labelled_features(base, t["plays"], t["players"], t["player_play"])
-    assert sorted(a.collect()) == sorted(b.collect())
+    assert_same_rows(a, b)
 
 
 def test_results_do_not_depend_on_partitioning(spark):
@@ -75,4 +76,4 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = features.build_labelled_features(
         t["tracking"].repartition(7, "x"), t["plays"].repartition(3), t["players"].repartition(5), t["player_play"].repartition(2)
     )
-    assert sorted(a.collect()) == sorted(b.collect())
+    assert_same_rows(a, b)
