@@ -200,8 +200,8 @@ SELECT game_id, play_id, player_id, play_date,
 FROM features
 """
 
-CATEGORY_INDEX_SQL = f"""
-WITH {PRESNAP_CTES},
+CATEGORY_CTES = f"""
+{PRESNAP_CTES},
 vals AS (
   SELECT 'offense_formation' AS column_name, offense_formation AS value FROM features
   UNION ALL SELECT 'receiver_alignment', receiver_alignment FROM features
@@ -212,8 +212,12 @@ seen AS (
   SELECT column_name, value, rows,
          (row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) - 1)::INTEGER AS index
   FROM counts WHERE value IS NOT NULL
-)
-SELECT * FROM seen
+),
+widths AS (SELECT column_name, count(*) AS n FROM seen GROUP BY 1)"""
+
+CATEGORY_INDEX_SQL = f"""
+WITH {CATEGORY_CTES}
+SELECT column_name, value, rows, index FROM seen
 UNION ALL
 SELECT c.column_name, NULL AS value,
        (SELECT count(*) FROM vals v WHERE v.column_name = c.column_name AND v.value IS NULL) AS rows,
@@ -221,9 +225,41 @@ SELECT c.column_name, NULL AS value,
 FROM (SELECT DISTINCT column_name FROM vals) c
 """
 
+FEATURE_VECTORS_SQL = f"""
+WITH {CATEGORY_CTES},
+complete AS (
+  SELECT * FROM features
+  WHERE final_x IS NOT NULL AND final_y IS NOT NULL AND mean_speed IS NOT NULL
+    AND max_speed IS NOT NULL AND mean_acceleration IS NOT NULL AND max_acceleration IS NOT NULL
+    AND total_distance IS NOT NULL AND mean_direction IS NOT NULL AND change_in_direction IS NOT NULL
+    AND shift_num IS NOT NULL AND in_motion_num IS NOT NULL
+)
+SELECT c.game_id, c.play_id, c.player_id, c.play_date,
+       [c.final_x, c.final_y, c.mean_speed, c.max_speed, c.mean_acceleration, c.max_acceleration,
+        c.total_distance, c.mean_direction, c.change_in_direction, c.shift_num, c.in_motion_num]
+       || list_transform(range(coalesce((SELECT n FROM widths WHERE column_name = 'offense_formation'), 0)),
+                         lambda i: CASE WHEN i = f.index THEN 1.0 ELSE 0.0 END::DOUBLE)
+       || list_transform(range(coalesce((SELECT n FROM widths WHERE column_name = 'receiver_alignment'), 0)),
+                         lambda i: CASE WHEN i = a.index THEN 1.0 ELSE 0.0 END::DOUBLE)
+       || list_transform(range(coalesce((SELECT n FROM widths WHERE column_name = 'position'), 0)),
+                         lambda i: CASE WHEN i = p.index THEN 1.0 ELSE 0.0 END::DOUBLE) AS features,
+       c.label
+FROM complete c
+LEFT JOIN seen f ON f.column_name = 'offense_formation' AND f.value = c.offense_formation
+LEFT JOIN seen a ON a.column_name = 'receiver_alignment' AND a.value = c.receiver_alignment
+LEFT JOIN seen p ON p.column_name = 'position' AND p.value = c.position
+"""
+
+BEST_MODEL_PARAMS_SQL = """
+SELECT 200::INTEGER AS num_trees, 10::INTEGER AS max_depth, 50::INTEGER AS min_instances_per_node,
+       128::INTEGER AS max_bins, 'sqrt' AS feature_subset_strategy
+"""
+
 REFERENCE_SQL = {
     "class_balance": CLASS_BALANCE_SQL,
     "class_weights": CLASS_WEIGHTS_SQL,
     "train_test_split": TRAIN_TEST_SPLIT_SQL,
     "category_index": CATEGORY_INDEX_SQL,
+    "feature_vectors": FEATURE_VECTORS_SQL,
+    "best_model_params": BEST_MODEL_PARAMS_SQL,
 }
