@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions import count_where
-from huddle.operators.features import participation_summary, play_context, presnap_states
-from huddle.operators.frames import ball_presnap_position
+from huddle.operators.features import participation_summary, play_context, presnap_states_with_ball
 from huddle.operators.snap import DEFAULT_SPEC
 from huddle.settings import FEATURE_KEY, PARTICIPATION_KEY, PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
 
@@ -27,13 +26,15 @@ SUMMARY_COLUMNS = (
 )
 
 
-def relative_to_ball(states: DataFrame, ball: DataFrame) -> DataFrame:
+def relative_to_ball(states: DataFrame, ball: DataFrame | None = None) -> DataFrame:
     """Add ``x_relative``/``y_relative`` = last position minus the ball's.
 
-    Null when the play-date has no pre-snap ball row or the position is null.
-    Coordinates stay field-relative; play direction is not applied.
+    ``states`` carries ``ball_x``/``ball_y`` already, or ``ball`` (one row per
+    play-date) is left-joined. Null when the play-date has no pre-snap ball row
+    or the position is null. Coordinates stay field-relative; play direction is
+    not applied.
     """
-    joined = states.join(ball, on=list(PLAY_DATE_KEY), how="left")
+    joined = states if ball is None else states.join(ball, on=list(PLAY_DATE_KEY), how="left")
     return joined.withColumn("x_relative", F.col("final_x") - F.col("ball_x")).withColumn(
         "y_relative", F.col("final_y") - F.col("ball_y")
     )
@@ -41,8 +42,7 @@ def relative_to_ball(states: DataFrame, ball: DataFrame) -> DataFrame:
 
 def relative_positions(tracking: DataFrame, plays: DataFrame, players: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Each skill player's last pre-snap position relative to the ball."""
-    states = presnap_states(tracking, plays, players, spec.skill_positions, spec)
-    rel = relative_to_ball(states, ball_presnap_position(tracking, spec))
+    rel = relative_to_ball(presnap_states_with_ball(tracking, plays, players, spec.skill_positions, spec))
     return rel.select(*FEATURE_KEY, "position", "x_relative", "y_relative")
 
 
@@ -61,8 +61,7 @@ def arrangement(
     with feature rows are kept.
     """
     positions = tuple(spec.skill_positions) + tuple(p for p in spec.line_positions if p not in spec.skill_positions)
-    states = presnap_states(tracking, plays, players, positions, spec)
-    rel = relative_to_ball(states, ball_presnap_position(tracking, spec))
+    rel = relative_to_ball(presnap_states_with_ball(tracking, plays, players, positions, spec))
     motion = participation_summary(player_play).select(*PARTICIPATION_KEY, "in_motion_num")
     rel = rel.join(motion, on=list(PARTICIPATION_KEY), how="left")
 

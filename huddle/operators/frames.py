@@ -58,13 +58,25 @@ def presnap_position_frames(
     players: DataFrame,
     positions: tuple[str, ...],
     spec: FeatureSpec = DEFAULT_SPEC,
+    include_ball: bool = False,
 ) -> DataFrame:
     """Pre-snap player rows of the given positions, with ``play_date`` and ``position``.
 
     Player filters and the (broadcast) position lookup run before the snap join,
-    so only rows of wanted players reach the join.
+    so only rows of wanted players reach the join. With ``include_ball`` the
+    ball's rows come along with ``position`` = the ball's club value and a null
+    ``player_id``, so one pass serves players and ball.
     """
-    rows = with_position(player_frames(tracking, spec), players, positions)
+    if not include_ball:
+        rows = with_position(player_frames(tracking, spec), players, positions)
+        return presnap_frames(tracking, spec, rows=rows)
+    is_ball = F.col("club") == F.lit(spec.ball_club)
+    rows = tracking.where(is_player_row(spec) | is_ball)
+    rows = rows.join(player_positions(players, positions), on="player_id", how="left")
+    rows = rows.where(is_ball | F.col("position").isNotNull())
+    rows = rows.withColumn("player_id", F.when(~is_ball, F.col("player_id"))).withColumn(
+        "position", F.when(is_ball, F.lit(spec.ball_club)).otherwise(F.col("position"))
+    )
     return presnap_frames(tracking, spec, rows=rows)
 
 
