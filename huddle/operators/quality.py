@@ -42,7 +42,9 @@ def quarantine_reasons(
     id), ``null_position`` (x or y null), ``unknown_play`` and ``unknown_player``.
     Both lookups are broadcast only after their size is measured.
     """
-    unknown = bounded_broadcast(unknown_play_keys(tracking, plays).withColumn("_unknown_play", F.lit(True)))
+    unknown = bounded_broadcast(
+        unknown_play_keys(tracking, plays).withColumn("_unknown_play", F.lit(True)), materialize=True
+    )
     known_players = bounded_broadcast(players.select("player_id").distinct().withColumn("_known_player", F.lit(True)))
     tagged = tracking.join(unknown, on=list(PLAY_KEY), how="left").join(known_players, on="player_id", how="left")
     club = F.col("club")
@@ -75,7 +77,7 @@ def tracking_key_conflicts(tracking: DataFrame, max_broadcast_rows: int = 2_000_
     value of its own, and nulls compare equal.
     """
     repeated = tracking.groupBy(*TRACKING_KEY).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
-    repeated = repeated.persist()
+    repeated = repeated.checkpoint()
     lookup = bounded_broadcast(repeated.select(*TRACKING_KEY), max_broadcast_rows)
     copies = tracking.join(lookup, on=[tracking[k].eqNullSafe(lookup[k]) for k in TRACKING_KEY], how="left_semi")
     distinct_rows = copies.distinct().groupBy(*TRACKING_KEY).agg(F.count("*").alias("distinct_rows"))
