@@ -18,7 +18,11 @@ WEIGHT = "weight"
 
 
 def forest(settings: ForestSettings = ForestSettings()) -> RandomForestClassifier:
-    """The weighted forest: gini impurity, bootstrap, full subsampling, seeded."""
+    """The weighted forest: gini impurity, bootstrap, full subsampling, seeded.
+
+    Node ids are cached with the training rows (``cacheNodeIds``), which saves
+    passing the trees to every task at each level; the fitted trees are the same.
+    """
     return RandomForestClassifier(
         featuresCol="features",
         labelCol=settings.label,
@@ -32,6 +36,7 @@ def forest(settings: ForestSettings = ForestSettings()) -> RandomForestClassifie
         bootstrap=True,
         subsamplingRate=1.0,
         seed=settings.seed,
+        cacheNodeIds=True,
     )
 
 
