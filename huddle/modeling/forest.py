@@ -134,7 +134,7 @@ def tuning_report(model: TrainValidationSplitModel) -> DataFrame:
         "num_trees int, max_depth int, max_bins int, feature_subset_strategy string, "
         "min_instances_per_node int, validation_auc double, chosen boolean"
     )
-    return _spark_of(model).createDataFrame(rows, schema)
+    return _session().createDataFrame(rows, schema)
 
 
 def chosen_params(model) -> DataFrame:
@@ -148,7 +148,7 @@ def chosen_params(model) -> DataFrame:
         str(rf.getFeatureSubsetStrategy()),
     )
     schema = "num_trees int, max_depth int, min_instances_per_node int, max_bins int, feature_subset_strategy string"
-    return _spark_of(model).createDataFrame([row], schema)
+    return _session().createDataFrame([row], schema)
 
 
 def forest_summary(model) -> DataFrame:
@@ -157,7 +157,7 @@ def forest_summary(model) -> DataFrame:
     depth = max(tree.depth for tree in rf.trees)
     row = (int(rf.getNumTrees), int(rf.numFeatures), int(depth), int(rf.totalNumNodes))
     schema = "num_trees int, num_features int, max_tree_depth int, total_nodes bigint"
-    return _spark_of(model).createDataFrame([row], schema)
+    return _session().createDataFrame([row], schema)
 
 
 def feature_importance(model, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -167,9 +167,9 @@ def feature_importance(model, settings: ForestSettings = ForestSettings()) -> Da
     values = rf.featureImportances.toArray().tolist()
     if len(names) != len(values):
         raise ValueError(f"{len(names)} slot names for {len(values)} importances")
-    return _spark_of(model).createDataFrame(list(zip(names, map(float, values))), "feature string, importance double")
+    return _session().createDataFrame(list(zip(names, map(float, values))), "feature string, importance double")
 
 
-def _spark_of(model) -> SparkSession:
+def _session() -> SparkSession:
     """The active session (fitted models keep no reference to it in Python)."""
     return SparkSession.getActiveSession()
