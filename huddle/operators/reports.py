@@ -138,3 +138,40 @@ def label_coverage(labelled: DataFrame, player_play: DataFrame) -> DataFrame:
         count_where(F.col("label") == 1.0).alias("positives"),
         count_where(F.col("null_outcome")).alias("null_outcome"),
     )
+
+
+def snap_event_agreement(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per play-date, the first frame of each snap marker and their gap.
+
+    ``ball_frame`` and ``auto_frame`` are the smallest frames carrying the first
+    and the second snap event; ``gap`` = auto_frame - ball_frame (null unless
+    both occur). The snap used by the feature jobs is the smaller of the two.
+    """
+    first, second = spec.snap_events[0], spec.snap_events[1]
+    event, frame = F.col("event"), F.col("frame_id")
+    marks = timed_frames(tracking.where(event.isin(*spec.snap_events))).groupBy(*PLAY_DATE_KEY).agg(
+        F.min(F.when(event == first, frame)).alias("ball_frame"),
+        F.min(F.when(event == second, frame)).alias("auto_frame"),
+    )
+    return marks.withColumn("gap", F.col("auto_frame") - F.col("ball_frame"))
+
+
+def route_outcome_rates(player_play: DataFrame, players: DataFrame) -> DataFrame:
+    """Per position and route run: player-plays, targets, receptions and their rates.
+
+    Repeated player_play rows are exact copies and count once; null routes form
+    their own group, as do players missing from the players table.
+    """
+    unique = player_play.select(
+        *PARTICIPATION_KEY, "route_ran", "was_targetted_receiver", "had_pass_reception"
+    ).dropDuplicates(list(PARTICIPATION_KEY))
+    positions = players.select("player_id", "position").dropDuplicates(["player_id"])
+    joined = unique.join(positions, on="player_id", how="left")
+    counted = joined.groupBy("position", "route_ran").agg(
+        F.count("*").alias("player_plays"),
+        count_where(F.col("was_targetted_receiver") == 1).alias("targets"),
+        count_where(F.col("had_pass_reception") == 1).alias("receptions"),
+    )
+    return counted.withColumn("target_rate", ratio_or_zero(F.col("targets"), F.col("player_plays"))).withColumn(
+        "catch_rate", ratio_or_zero(F.col("receptions"), F.col("targets"))
+    )

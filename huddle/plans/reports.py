@@ -68,6 +68,17 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_coverage(_labelled(t), t.player_play)
 
 
+def snap_event_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two snap markers of each play-date agree."""
+    return reports.snap_event_agreement(load_tables(spark, data_dir).tracking)
+
+
+def route_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets and receptions per position and route run."""
+    t = load_tables(spark, data_dir)
+    return reports.route_outcome_rates(t.player_play, t.players)
+
+
 # Reference SQL (DuckDB dialect), written from the raw tables.
 
 POSITION_FRAME_COUNTS_SQL = f"""
@@ -156,7 +167,38 @@ FROM features f
 LEFT JOIN cov c ON c.game_id = f.game_id AND c.play_id = f.play_id AND c.player_id = f.player_id
 """
 
+SNAP_EVENT_AGREEMENT_SQL = """
+SELECT game_id, play_id, CAST(time AS DATE) AS play_date,
+       min(frame_id) FILTER (WHERE event = 'ball_snap') AS ball_frame,
+       min(frame_id) FILTER (WHERE event = 'autoevent_ballsnap') AS auto_frame,
+       min(frame_id) FILTER (WHERE event = 'autoevent_ballsnap')
+         - min(frame_id) FILTER (WHERE event = 'ball_snap') AS gap
+FROM tracking
+WHERE time IS NOT NULL AND event IN ('ball_snap', 'autoevent_ballsnap')
+GROUP BY 1, 2, 3
+"""
+
+ROUTE_OUTCOME_RATES_SQL = """
+WITH pp AS (
+  SELECT DISTINCT ON (game_id, play_id, player_id) game_id, play_id, player_id, route_ran,
+         was_targetted_receiver, had_pass_reception
+  FROM player_play
+),
+pos AS (SELECT DISTINCT ON (player_id) player_id, position FROM players)
+SELECT pos.position, pp.route_ran, count(*) AS player_plays,
+       count(*) FILTER (WHERE was_targetted_receiver = 1) AS targets,
+       count(*) FILTER (WHERE had_pass_reception = 1) AS receptions,
+       (count(*) FILTER (WHERE was_targetted_receiver = 1))::DOUBLE / count(*) AS target_rate,
+       CASE WHEN count(*) FILTER (WHERE was_targetted_receiver = 1) = 0 THEN 0.0
+            ELSE (count(*) FILTER (WHERE had_pass_reception = 1))::DOUBLE
+                 / count(*) FILTER (WHERE was_targetted_receiver = 1) END::DOUBLE AS catch_rate
+FROM pp LEFT JOIN pos ON pos.player_id = pp.player_id
+GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "snap_event_agreement": SNAP_EVENT_AGREEMENT_SQL,
+    "route_outcome_rates": ROUTE_OUTCOME_RATES_SQL,
     "position_frame_counts": POSITION_FRAME_COUNTS_SQL,
     "formation_alignment_counts": FORMATION_ALIGNMENT_COUNTS_SQL,
     "team_motion_rates": TEAM_MOTION_RATES_SQL,
