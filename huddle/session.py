@@ -23,3 +23,25 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/huddle/{name}/{uuid.uuid4().hex}"
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2, cores: int = 2000) -> dict[str, str]:
+    """Session settings sized for reading ``input_bytes`` of tracking.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with
+    enough partitions for those pieces (at least two per core) and adaptive
+    execution coalesces small ones and splits skewed ones at run time. Apply
+    with ``SparkSession.builder.config(map=scale_settings(...))`` or on a
+    running session with ``spark.conf.set``.
+    """
+    pieces = max(1, -(-input_bytes // partition_bytes))
+    initial = max(2 * cores, pieces)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+    }
