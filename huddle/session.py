@@ -25,17 +25,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/huddle/{name}/{uuid.uuid4().hex}"
 
 
+# Upper bound on initial shuffle partitions: map tasks times reduce partitions
+# is the number of shuffle blocks, which must stay manageable.
+MAX_SHUFFLE_PARTITIONS = 65_536
+
+
 def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2, cores: int = 2000) -> dict[str, str]:
     """Session settings sized for reading ``input_bytes`` of tracking.
 
-    Scans split files into ``partition_bytes`` pieces; shuffles start with
-    enough partitions for those pieces (at least two per core) and adaptive
-    execution coalesces small ones and splits skewed ones at run time. Apply
-    with ``SparkSession.builder.config(map=scale_settings(...))`` or on a
-    running session with ``spark.conf.set``.
+    Scans split files into ``partition_bytes`` pieces. The jobs shuffle only
+    pruned columns, mostly after a map-side partial aggregate, so shuffles
+    start with a quarter as many partitions as scan pieces (at least two per
+    core, at most ``MAX_SHUFFLE_PARTITIONS``); adaptive execution coalesces
+    small ones and splits skewed ones at run time. Apply with
+    ``SparkSession.builder.config(map=scale_settings(...))`` or on a running
+    session with ``spark.conf.set``.
     """
     pieces = max(1, -(-input_bytes // partition_bytes))
-    initial = max(2 * cores, pieces)
+    initial = min(MAX_SHUFFLE_PARTITIONS, max(2 * cores, pieces // 4))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
