@@ -32,6 +32,24 @@ def read_if_exists(spark: SparkSession, path: str, base: str | None = None) -> D
         raise
 
 
+def write_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
+    """Write ``df`` below ``root`` partitioned by ``columns``, replacing only the
+    partitions that ``df`` holds (dynamic overwrite), so a re-run is harmless."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(root)
+
+
+def read_partitions(spark: SparkSession, root: str, column: str, values: list) -> DataFrame | None:
+    """Rows of the partitions ``column=value`` of ``root`` for the given values.
+
+    Only the named partition folders are listed (one brace glob), so the cost
+    does not grow with the rest of the table. Returns None when none exists.
+    """
+    if not values:
+        return None
+    pattern = f"{root}/{column}={{{','.join(str(v) for v in values)}}}"
+    return read_if_exists(spark, pattern, base=root)
+
+
 class SliceTable:
     """A stacked table to which named slices are appended exactly once."""
 
@@ -116,7 +134,9 @@ class KeyedLog:
 
     ``merge`` maps each value column to an aggregate that combines partial
     values (``min``, ``max``, ``sum``); a batch writes, for the keys it touched,
-    the merge of their previous value and the batch's partial value.
+    the merge of their previous value and the batch's partial value. Rows live
+    in ``<partition>=P/batch=B`` folders, so a batch reads back only the
+    partitions it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], merge: dict[str, str], partition: str):
@@ -126,28 +146,28 @@ class KeyedLog:
         self.merge = merge
         self.partition = partition
 
-    def _batches(self) -> DataFrame | None:
-        return read_if_exists(self.spark, f"{self.root}/data")
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
 
     def upsert(self, partials: DataFrame, batch_id: int) -> None:
         """Fold one batch's partial aggregates into the log (re-runnable).
 
-        Only the partitions the batch touched are read back, and only batches
-        before this one, so a re-run of the batch computes the same result.
+        Only earlier batches of the touched partitions are read back, so a
+        re-run of the batch computes and overwrites the same partitions.
         """
         partials = partials.select(*self.keys, *self.merge)
         touched = [r[0] for r in partials.select(self.partition).distinct().collect()]
-        previous = self._batches()
+        previous = read_partitions(self.spark, self.data_path, self.partition, touched)
         combined = partials
-        if previous is not None and touched:
-            before = previous.where((F.col("batch") < batch_id) & F.col(self.partition).isin(touched))
-            before = self._latest(before)
+        if previous is not None:
+            before = self._latest(previous.where(F.col("batch") < batch_id))
             before = before.select(*[F.col(c).cast(partials.schema[c].dataType).alias(c) for c in partials.columns])
             keys = partials.select(*self.keys).distinct()
             on = [before[k].eqNullSafe(keys[k]) for k in self.keys]
             combined = partials.unionByName(before.join(keys, on=on, how="left_semi"))
         merged = combined.groupBy(*self.keys).agg(*[getattr(F, fn)(c).alias(c) for c, fn in self.merge.items()])
-        merged.write.mode("overwrite").partitionBy(self.partition).parquet(f"{self.root}/data/batch={batch_id}")
+        write_partitions(merged.withColumn("batch", F.lit(batch_id)), self.data_path, [self.partition, "batch"])
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.max_by(F.struct(*self.merge), "batch").alias("v")
@@ -156,7 +176,7 @@ class KeyedLog:
 
     def current(self) -> DataFrame:
         """The latest value of every key."""
-        rows = self._batches()
+        rows = read_if_exists(self.spark, self.data_path)
         if rows is None:
             raise ValueError(f"nothing written to {self.root} yet")
         return self._latest(rows)

@@ -18,7 +18,7 @@ from huddle.operators import quality
 from huddle.operators.frames import player_frames
 from huddle.operators.snap import DEFAULT_SPEC, snap_frames
 from huddle.settings import PLAY_DATE_KEY, FeatureSpec
-from huddle.sources.incremental import KeyedLog, VersionedGameTable, read_if_exists
+from huddle.sources.incremental import KeyedLog, VersionedGameTable, read_if_exists, read_partitions, write_partitions
 
 TRACKING_COLUMNS = [f.name for f in schemas.TRACKING.fields]
 
@@ -99,8 +99,9 @@ class FrameCountUpdater:
 class DedupeAppender:
     """Appends each distinct tracking row the first time it is seen.
 
-    A batch's rows are compared with the rows already stored for the same games
-    (the table is partitioned by game, so only those partitions are read).
+    A batch's rows are compared with the rows already stored for the same games;
+    the table is partitioned by game, then batch, so only those games' folders
+    are read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -111,12 +112,10 @@ class DedupeAppender:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = _as_tracking(batch).distinct()
-            games = _games(batch)
-            stored = read_if_exists(self.spark, f"{self.root}/data")
-            if stored is not None and games:
-                seen = stored.where((F.col("batch") < batch_id) & F.col("game_id").isin(games))
-                rows = rows.subtract(_as_tracking(seen))
-            rows.write.mode("overwrite").partitionBy("game_id").parquet(f"{self.root}/data/batch={batch_id}")
+            stored = read_partitions(self.spark, f"{self.root}/data", "game_id", _games(batch))
+            if stored is not None:
+                rows = rows.subtract(_as_tracking(stored.where(F.col("batch") < batch_id)))
+            write_partitions(rows.withColumn("batch", F.lit(batch_id)), f"{self.root}/data", ["game_id", "batch"])
         finally:
             batch.unpersist()
 
@@ -163,10 +162,11 @@ class QuarantineRouter:
 class GameRefresher:
     """Recomputes a per-game result for every game a batch touches.
 
-    Raw rows are kept in a frame store partitioned by game; for each touched
-    game the result is rebuilt from all of its stored rows (whenever they
-    arrived) and written as that game's new version. Late rows therefore change
-    their play's rows, and the work per batch is bounded by the games it touches.
+    Raw rows are kept in a frame store partitioned by game, then batch; for
+    each touched game the result is rebuilt from all of its stored rows
+    (whenever they arrived) and written as that game's new version. Late rows
+    therefore change their play's rows, and the work per batch is bounded by the
+    games it touches: only their folders are listed and read.
     """
 
     def __init__(
@@ -185,14 +185,15 @@ class GameRefresher:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _as_tracking(batch).write.mode("overwrite").partitionBy("game_id").parquet(f"{self.root}/frames/batch={batch_id}")
+            frames_root = f"{self.root}/frames"
+            write_partitions(_as_tracking(batch).withColumn("batch", F.lit(batch_id)), frames_root, ["game_id", "batch"])
             games = _games(batch)
         finally:
             batch.unpersist()
         if not games:
             return
-        stored = self.spark.read.parquet(f"{self.root}/frames")
-        frames = _as_tracking(stored.where((F.col("batch") <= batch_id) & F.col("game_id").isin(games)))
+        stored = read_partitions(self.spark, frames_root, "game_id", games)
+        frames = _as_tracking(stored.where(F.col("batch") <= batch_id))
         result = self.build(frames, games)
         touched = self.spark.createDataFrame([(g,) for g in games], "game_id bigint")
         self.table.write_version(result, touched, batch_id)
