@@ -183,20 +183,21 @@ class GameRefresher:
         self.table = VersionedGameTable(spark, f"{self.root}/result")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = _as_tracking(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             frames_root = f"{self.root}/frames"
-            write_partitions(_as_tracking(batch).withColumn("batch", F.lit(batch_id)), frames_root, ["game_id", "batch"])
-            games = _games(batch)
+            write_partitions(rows.withColumn("batch", F.lit(batch_id)), frames_root, ["game_id", "batch"])
+            games = _games(rows)
+            if not games:
+                return
+            earlier = read_partitions(self.spark, frames_root, "game_id", games)
+            frames = rows
+            if earlier is not None:
+                frames = _as_tracking(earlier.where(F.col("batch") < batch_id)).unionByName(rows)
+            touched = self.spark.createDataFrame([(g,) for g in games], "game_id bigint")
+            self.table.write_version(self.build(frames, games), touched, batch_id)
         finally:
-            batch.unpersist()
-        if not games:
-            return
-        stored = read_partitions(self.spark, frames_root, "game_id", games)
-        frames = _as_tracking(stored.where(F.col("batch") <= batch_id))
-        result = self.build(frames, games)
-        touched = self.spark.createDataFrame([(g,) for g in games], "game_id bigint")
-        self.table.write_version(result, touched, batch_id)
+            rows.unpersist()
 
     def current(self) -> DataFrame:
         return self.table.current(self.columns)
