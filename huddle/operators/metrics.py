@@ -49,12 +49,19 @@ def apply_threshold(df: DataFrame, score: str = "score", threshold: float = 0.3,
     return df.withColumn(output, (F.col(score) >= F.lit(threshold)).cast("double"))
 
 
-def score_counts(df: DataFrame, score: str = "score", label: str = "label", by: tuple[str, ...] = (), buckets: int = 512) -> DataFrame:
+# Distinct scores per bucket that the in-bucket prefix sum aims for, and the
+# bounds on the number of buckets.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS, MAX_BUCKETS = 16, 10_000
+
+
+def score_counts(df: DataFrame, score: str = "score", label: str = "label", by: tuple[str, ...] = (), buckets: int | None = None) -> DataFrame:
     """Per group and distinct score: pos, neg, pos_below, neg_below, P and N.
 
     ``pos_below``/``neg_below`` count rows of the group with a strictly lower
     score; ``P``/``N`` are the group's totals. Rows with a null score or label
-    are ignored.
+    are ignored. By default the number of buckets grows with the number of
+    distinct scores, so a bucket holds about ``ROWS_PER_BUCKET`` of them.
     """
     is_pos = F.col(label) == 1.0
     base = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
@@ -63,6 +70,9 @@ def score_counts(df: DataFrame, score: str = "score", label: str = "label", by:
         count_where(~is_pos).alias("neg"),
     )
     counts = counts.checkpoint()
+    if buckets is None:
+        distinct = counts.count()
+        buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, -(-distinct // ROWS_PER_BUCKET)))
     edges = _bucket_edges(counts, buckets)
     bucketed = Bucketizer(splits=edges, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(counts)
 

@@ -34,8 +34,14 @@ def read_if_exists(spark: SparkSession, path: str, base: str | None = None) -> D
 
 def write_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
     """Write ``df`` below ``root`` partitioned by ``columns``, replacing only the
-    partitions that ``df`` holds (dynamic overwrite), so a re-run is harmless."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(root)
+    partitions that ``df`` holds (dynamic overwrite), so a re-run is harmless.
+
+    Rows are rebalanced by the partition columns first: each folder is written
+    by few tasks (few files), tasks write in parallel, and adaptive execution
+    splits a partition that holds a large share of the rows.
+    """
+    balanced = df.hint("rebalance", *columns)
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(root)
 
 
 def read_partitions(spark: SparkSession, root: str, column: str, values: list) -> DataFrame | None:
@@ -109,7 +115,9 @@ class VersionedGameTable:
         Games listed but absent from ``rows`` become empty. Re-running the same
         version overwrites its folders, so it is harmless.
         """
-        rows.write.mode("overwrite").partitionBy(self.game).parquet(f"{self.root}/data/version={version}")
+        rows.hint("rebalance", self.game).write.mode("overwrite").partitionBy(self.game).parquet(
+            f"{self.root}/data/version={version}"
+        )
         games.select(self.game).distinct().write.mode("overwrite").parquet(f"{self.root}/manifest/version={version}")
 
     def latest_versions(self) -> DataFrame | None:
