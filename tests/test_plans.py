@@ -22,3 +22,17 @@ def test_labelled_features_plan(spark):
         for unused in ("display_name", "jersey_number", "play_direction", "o:"):
             assert unused not in schema
     assert "PushedFilters" in plan
+
+
+def test_feature_aggregate_combines_before_the_shuffle(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    plan = plan_text(features.build_labelled_features(t.tracking, t.plays, t.players, t.player_play))
+    assert "partial_max" in plan and "partial_avg" in plan and "partial_min" in plan
+
+
+def test_quarantine_keeps_tracking_unshuffled(spark):
+    from huddle.operators import quality
+
+    t = load_tables(spark, data_dir("sf0.001"))
+    plan = plan_text(quality.quarantine_reasons(t.tracking, t.plays, t.players))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
