@@ -10,6 +10,32 @@ from huddle.operators.snap import DEFAULT_SPEC, presnap_frames
 from huddle.settings import PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
 
 
+# Field size in yards: x runs along the field including end zones, y across it.
+FIELD_LENGTH = 120.0
+FIELD_WIDTH = 160.0 / 3.0
+
+
+def normalise_direction(tracking: DataFrame) -> DataFrame:
+    """Mirror plays whose offense moves left, so every offense moves toward +x.
+
+    On rows with ``play_direction = 'left'``: ``x -> 120 - x``, ``y -> 53.33 - y``
+    and headings turn by 180 degrees (``(o + 180) % 360``, same for ``dir``).
+    Other rows are unchanged; a null direction leaves the row as it is.
+    """
+    left = F.col("play_direction") == F.lit("left")
+
+    def flip(column, expr):
+        return F.when(left, expr).otherwise(F.col(column)).alias(column)
+
+    mirrored = {
+        "x": flip("x", F.lit(FIELD_LENGTH) - F.col("x")),
+        "y": flip("y", F.lit(FIELD_WIDTH) - F.col("y")),
+        "o": flip("o", (F.col("o") + 180.0) % 360.0),
+        "dir": flip("dir", (F.col("dir") + 180.0) % 360.0),
+    }
+    return tracking.select(*[mirrored.get(c, F.col(c)) for c in tracking.columns])
+
+
 def is_player_row(spec: FeatureSpec = DEFAULT_SPEC):
     """Condition of a player row: a club other than the ball's, and a player id."""
     return (

@@ -79,6 +79,13 @@ def build_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.build_labelled_features(t.tracking, t.plays, t.players, t.player_play)
 
 
+def direction_normalised_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled feature rows computed after mirroring plays that move left."""
+    t = load_tables(spark, data_dir)
+    tracking = frames.normalise_direction(t.tracking)
+    return feat.build_labelled_features(tracking, t.plays, t.players, t.player_play)
+
+
 # Reference SQL (DuckDB dialect) stating what the feature jobs return. They are
 # written join-by-join over the raw tables, independently of the operators
 # above, and the tests compare each job with its statement.
@@ -240,7 +247,21 @@ WITH {PRESNAP_CTES}
 SELECT * FROM features
 """
 
+DIRECTION_NORMALISED_FEATURES_SQL = f"""
+WITH tracking AS (
+  SELECT * REPLACE (
+    CASE WHEN play_direction = 'left' THEN 120.0 - x ELSE x END AS x,
+    CASE WHEN play_direction = 'left' THEN 160.0 / 3.0 - y ELSE y END AS y,
+    CASE WHEN play_direction = 'left' THEN fmod(o + 180.0, 360.0) ELSE o END AS o,
+    CASE WHEN play_direction = 'left' THEN fmod(dir + 180.0, 360.0) ELSE dir END AS dir)
+  FROM main.tracking
+),
+{PRESNAP_CTES}
+SELECT * FROM features
+"""
+
 REFERENCE_SQL = {
+    "direction_normalised_features": DIRECTION_NORMALISED_FEATURES_SQL,
     "play_dates": PLAY_DATES_SQL,
     "plays_with_dates": PLAYS_WITH_DATES_SQL,
     "snap_frames": SNAP_FRAMES_SQL,

@@ -77,3 +77,16 @@ def test_results_do_not_depend_on_partitioning(spark):
         t["tracking"].repartition(7, "x"), t["plays"].repartition(3), t["players"].repartition(5), t["player_play"].repartition(2)
     )
     assert_same_rows(a, b)
+
+
+def test_normalise_direction_mirrors_left_plays_only(spark):
+    from huddle.operators.frames import normalise_direction
+
+    t = golden_tables(spark)["tracking"]
+    rows = t.where("play_id = 3 AND frame_id = 1").selectExpr("*")
+    left = rows.withColumn("play_direction", rows["play_direction"])
+    right = rows.selectExpr(*[c if c != "play_direction" else "'right' AS play_direction" for c in rows.columns])
+    mirrored = normalise_direction(left).first()
+    assert (mirrored.x, mirrored.y, mirrored.dir) == (90.0, 160.0 / 3.0 - 40.0, 280.0)
+    kept = normalise_direction(right).first()
+    assert (kept.x, kept.y, kept.dir) == (30.0, 40.0, 100.0)
