@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions import play_date
+from huddle.operators.joins import bounded_broadcast
 from huddle.settings import BEFORE_SNAP, PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
 
 DEFAULT_SPEC = FeatureSpec()
 
+# Largest snap table (one row per play-date, about 20 bytes) shipped whole to
+# every task; above it the frames are joined to it by a shuffle join.
+SNAP_BROADCAST_ROWS = 5_000_000
+
 
 def with_play_date(tracking: DataFrame) -> DataFrame:
     """Append ``play_date`` = date of ``time`` (null when time is null)."""
@@ -56,6 +61,17 @@ def snap_frames(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFr
     )
 
 
+def snap_lookup(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, max_broadcast_rows: int = SNAP_BROADCAST_ROWS) -> DataFrame:
+    """``snap_frames`` materialised once and broadcast when it is small enough.
+
+    The snap table is checkpointed (computed once, lineage cut) and its rows
+    counted. Below the bound the frames never move: they join the broadcast
+    table in place and are aggregated map-side. Above it, the join shuffles
+    frames by play-date, and adaptive execution splits a hot play-date.
+    """
+    return bounded_broadcast(snap_frames(tracking, spec), max_broadcast_rows, materialize=True)
+
+
 def tag_before_snap(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Every timed row with ``play_date`` and ``frame_type``.
 
@@ -63,9 +79,7 @@ def tag_before_snap(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Da
     play-date's snap frame, else null (also when the play-date has no snap).
     """
     columns = [c for c in tracking.columns if c != "frame_type"]
-    tagged = timed_frames(tracking.select(*columns)).join(
-        snap_frames(tracking, spec), on=list(PLAY_DATE_KEY), how="left"
-    )
+    tagged = timed_frames(tracking.select(*columns)).join(snap_lookup(tracking, spec), on=list(PLAY_DATE_KEY), how="left")
     frame_type = F.when(F.col("frame_id") < F.col("snap_frame"), F.lit(BEFORE_SNAP))
     return tagged.select(*columns, "play_date", frame_type.alias("frame_type"))
 
@@ -78,5 +92,5 @@ def presnap_frames(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, rows:
     Play-dates without a snap contribute nothing (inner join).
     """
     subset = tracking if rows is None else rows
-    joined = timed_frames(subset).join(snap_frames(tracking, spec), on=list(PLAY_DATE_KEY), how="inner")
+    joined = timed_frames(subset).join(snap_lookup(tracking, spec), on=list(PLAY_DATE_KEY), how="inner")
     return joined.where(F.col("frame_id") < F.col("snap_frame")).drop("snap_frame")
