@@ -15,6 +15,7 @@ attempt left behind; readers then decide which folders are live:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -164,18 +165,21 @@ class KeyedLog:
         Only earlier batches of the touched partitions are read back, so a
         re-run of the batch computes and overwrites the same partitions.
         """
-        partials = partials.select(*self.keys, *self.merge)
-        touched = [r[0] for r in partials.select(self.partition).distinct().collect()]
-        previous = read_partitions(self.spark, self.data_path, self.partition, touched)
-        combined = partials
-        if previous is not None:
-            before = self._latest(previous.where(F.col("batch") < batch_id))
-            before = before.select(*[F.col(c).cast(partials.schema[c].dataType).alias(c) for c in partials.columns])
-            keys = partials.select(*self.keys).distinct()
-            on = [before[k].eqNullSafe(keys[k]) for k in self.keys]
-            combined = partials.unionByName(before.join(keys, on=on, how="left_semi"))
-        merged = combined.groupBy(*self.keys).agg(*[getattr(F, fn)(c).alias(c) for c, fn in self.merge.items()])
-        write_partitions(merged.withColumn("batch", F.lit(batch_id)), self.data_path, [self.partition, "batch"])
+        partials = partials.select(*self.keys, *self.merge).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = [r[0] for r in partials.select(self.partition).distinct().collect()]
+            previous = read_partitions(self.spark, self.data_path, self.partition, touched)
+            combined = partials
+            if previous is not None:
+                before = self._latest(previous.where(F.col("batch") < batch_id))
+                before = before.select(*[F.col(c).cast(partials.schema[c].dataType).alias(c) for c in partials.columns])
+                keys = partials.select(*self.keys).distinct()
+                on = [before[k].eqNullSafe(keys[k]) for k in self.keys]
+                combined = partials.unionByName(before.join(keys, on=on, how="left_semi"))
+            merged = combined.groupBy(*self.keys).agg(*[getattr(F, fn)(c).alias(c) for c, fn in self.merge.items()])
+            write_partitions(merged.withColumn("batch", F.lit(batch_id)), self.data_path, [self.partition, "batch"])
+        finally:
+            partials.unpersist()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.max_by(F.struct(*self.merge), "batch").alias("v")
