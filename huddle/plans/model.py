@@ -8,20 +8,16 @@ life of the Spark application, so scoring jobs reuse the tuned forest.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.modeling import encoding, forest, split
+from huddle.modeling import encoding, forest, split, workflow
 from huddle.operators import features as feat
 from huddle.operators import metrics
 from huddle.plans.features import PRESNAP_CTES
 from huddle.settings import FEATURE_KEY, ForestSettings
 from huddle.sources import load_tables
 
-log = logging.getLogger(__name__)
-
 SETTINGS = ForestSettings()
 
 _CACHE: dict[tuple, object] = {}
@@ -46,8 +42,7 @@ def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def examples_with_sides(spark: SparkSession, data_dir: str, settings: ForestSettings = SETTINGS) -> DataFrame:
     """Labelled rows with complete numerics and their train/test side."""
-    usable = encoding.complete_numerics(labelled_examples(spark, data_dir), settings.numeric_features)
-    return split.hash_split(usable, FEATURE_KEY, settings.seed, settings.train_share)
+    return workflow.with_sides(labelled_examples(spark, data_dir), settings)
 
 
 def training_rows(spark: SparkSession, data_dir: str, settings: ForestSettings = SETTINGS) -> DataFrame:
@@ -92,16 +87,14 @@ def fitted_forest(spark: SparkSession, data_dir: str, settings: ForestSettings =
     return _memo(spark, "forest", data_dir, settings, lambda: forest.fit_weighted(training_rows(spark, data_dir, settings), settings))
 
 
-def tuned_forest(spark: SparkSession, data_dir: str, settings: ForestSettings = SETTINGS):
-    """The forest chosen by validation AUC and refitted on all training rows."""
+def _trained(spark: SparkSession, data_dir: str, settings: ForestSettings = SETTINGS):
+    """(tuned model, metrics per side), computed once per data set."""
+    return _memo(spark, "tuned", data_dir, settings, lambda: workflow.train_and_evaluate(labelled_examples(spark, data_dir), settings))
 
-    def build():
-        train = training_rows(spark, data_dir, settings)
-        for row in split.class_balance(train).orderBy("label").collect():
-            log.info("training rows with label %.0f: %d (%.2f%%)", row["label"], row["rows"], row["percent"])
-        return forest.tune(train, settings)
 
-    return _memo(spark, "tuned", data_dir, settings, build)
+def tuned_forest(spark: SparkSession, data_dir: str, settings: ForestSettings = SETTINGS):
+    """The forest chosen by validation AUC and refitted on all training rows."""
+    return _trained(spark, data_dir, settings)[0]
 
 
 def fit_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +130,7 @@ def model_metrics_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the weighted forest with tuning; report held-out and training metrics."""
-    return model_metrics_per_split(spark, data_dir)
+    return _trained(spark, data_dir)[1]
 
 
 def score_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
