@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark.sql import DataFrame
@@ -15,6 +16,14 @@ from huddle.settings import FEATURE_KEY, ForestSettings
 log = logging.getLogger(__name__)
 
 
+class TrainingResult(NamedTuple):
+    """The tuned model, its metrics per side, and the training rows' class balance."""
+
+    model: TrainValidationSplitModel
+    metrics: DataFrame
+    training_balance: DataFrame
+
+
 def with_sides(labelled: DataFrame, settings: ForestSettings = ForestSettings(), keys: tuple[str, ...] = FEATURE_KEY) -> DataFrame:
     """Rows with complete numeric features and their train/test side."""
     usable = encoding.complete_numerics(labelled, settings.numeric_features)
@@ -25,18 +34,23 @@ def train_and_evaluate(
     labelled: DataFrame,
     settings: ForestSettings = ForestSettings(),
     keys: tuple[str, ...] = FEATURE_KEY,
-) -> tuple[TrainValidationSplitModel, DataFrame]:
+) -> TrainingResult:
     """Split, weight, tune and fit the forest; return it with metrics per side.
 
     ``keys`` decide the side of a row (pass the play key to keep whole plays
-    on one side). The class balance of the training rows is logged. The
-    metrics table has one row per side: rows, positives, confusion counts at
-    P(1) > threshold, precision, recall, F1 and exact ROC AUC.
+    on one side). The class counts and percentages of the training rows are
+    returned (and logged). The metrics table has one row per side: rows,
+    positives, confusion counts at P(1) > threshold, precision, recall, F1 and
+    exact ROC AUC.
     """
     sides = with_sides(labelled, settings, keys)
     train = sides.where(F.col("split") == "train")
-    for row in split.class_balance(train, settings.label).orderBy(settings.label).collect():
+    balance = split.class_balance(train, settings.label).orderBy(settings.label)
+    rows = balance.collect()
+    for row in rows:
         log.info("training rows with label %.0f: %d (%.2f%%)", row[settings.label], row["rows"], row["percent"])
     model = forest.tune(train, settings)
     scored = forest.score(model, sides, settings.threshold)
-    return model, metrics.summarize(scored, label=settings.label, score="probability", by=("split",))
+    summary = metrics.summarize(scored, label=settings.label, score="probability", by=("split",))
+    stored = labelled.sparkSession.createDataFrame(rows, balance.schema)
+    return TrainingResult(model, summary, stored)

@@ -49,6 +49,11 @@ def training_rows(spark: SparkSession, data_dir: str, settings: ForestSettings =
     return examples_with_sides(spark, data_dir, settings).where(F.col("split") == "train")
 
 
+def training_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts and percentages of the rows the forest was trained on."""
+    return _trained(spark, data_dir).training_balance
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percent of positive and negative labelled examples."""
     return split.class_balance(labelled_examples(spark, data_dir))
@@ -94,7 +99,7 @@ def _trained(spark: SparkSession, data_dir: str, settings: ForestSettings = SETT
 
 def tuned_forest(spark: SparkSession, data_dir: str, settings: ForestSettings = SETTINGS):
     """The forest chosen by validation AUC and refitted on all training rows."""
-    return _trained(spark, data_dir, settings)[0]
+    return _trained(spark, data_dir, settings).model
 
 
 def fit_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +135,7 @@ def model_metrics_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the weighted forest with tuning; report held-out and training metrics."""
-    return _trained(spark, data_dir)[1]
+    return _trained(spark, data_dir).metrics
 
 
 def score_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
