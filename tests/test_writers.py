@@ -28,8 +28,8 @@ def test_deduped_frames_are_distinct(spark, tmp_path):
 def test_stacked_weeks_are_written(spark, tmp_path):
     tracking = load_tables(spark, data_dir("sf0.001")).tracking
     first, second = str(tmp_path / "w1.csv"), str(tmp_path / "w2.csv")
-    write_csv(tracking.where("play_id % 2 = 0"), first, tracking.columns)
-    write_csv(tracking.where("play_id % 2 = 1"), second, list(reversed(tracking.columns)))
+    write_csv(tracking.where("frame_id < 30"), first, tracking.columns)
+    write_csv(tracking.where("frame_id >= 30"), second, list(reversed(tracking.columns)))
     out = str(tmp_path / "stacked")
     loading.write_stacked_frames(spark, [first, second], out)
     assert spark.read.parquet(out).count() == tracking.count()
