@@ -105,14 +105,19 @@ def dimension_key_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_tracking_rows(tracking: DataFrame, plays: DataFrame, players: DataFrame) -> DataFrame:
-    """Tracking of unknown plays or players, and plays that were never tracked."""
-    per_play = tracking.groupBy(*PLAY_KEY).agg(F.count("*").alias("rows"))
+    """Tracking of unknown plays or players, and plays that were never tracked.
+
+    Tracking is counted once per ``(game_id, play_id, player_id)`` (the ball
+    is a null player); that summary is checkpointed and every part below reads
+    it instead of scanning tracking again.
+    """
+    per_player = tracking.groupBy(*PARTICIPATION_KEY).agg(F.count("*").alias("rows")).checkpoint()
+    per_play = per_player.groupBy(*PLAY_KEY).agg(F.sum("rows").alias("rows"))
     play_missing = per_play.join(play_keys(plays), on=list(PLAY_KEY), how="left_anti").select(
         F.lit("play_missing").alias("kind"), *PLAY_KEY, F.lit(None).cast("bigint").alias("player_id"), "rows"
     )
     known = bounded_broadcast(players.select("player_id").distinct())
-    per_player = tracking.where(F.col("player_id").isNotNull()).groupBy(*PARTICIPATION_KEY).agg(F.count("*").alias("rows"))
-    player_missing = per_player.join(known, on="player_id", how="left_anti").select(
+    player_missing = per_player.where(F.col("player_id").isNotNull()).join(known, on="player_id", how="left_anti").select(
         F.lit("player_missing").alias("kind"), *PARTICIPATION_KEY, "rows"
     )
     plays_rows = plays.groupBy(*PLAY_KEY).agg(F.count("*").alias("rows"))
