@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from huddle.functions import any_true, count_where, ratio_or_zero
 from huddle.operators.frames import known_plays, player_frames, with_position
-from huddle.operators.snap import DEFAULT_SPEC, snap_frames, timed_frames
+from huddle.operators.snap import DEFAULT_SPEC, snap_lookup, timed_frames
 from huddle.settings import PARTICIPATION_KEY, PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
 
 
@@ -31,7 +31,7 @@ def position_frame_counts(
     rows = with_position(player_frames(tracking, spec), players, spec.skill_positions)
     per_frame = timed_frames(rows).groupBy(*PLAY_DATE_KEY, "frame_id", "position").agg(F.count("*").alias("n"))
     per_frame = known_plays(per_frame, plays)
-    tagged = per_frame.join(snap_frames(tracking, spec), on=list(PLAY_DATE_KEY), how="left")
+    tagged = per_frame.join(snap_lookup(tracking, spec), on=list(PLAY_DATE_KEY), how="left")
     before = F.col("frame_id") < F.col("snap_frame")
     return tagged.groupBy("position").agg(
         F.sum("n").alias("all_frames"),
