@@ -1,8 +1,16 @@
-"""Streaming jobs: connect the tracking stream to a processor and a table."""
+"""Streaming jobs: connect the tracking stream to a processor and a table.
+
+Each job starts a stream over ``source`` (a folder where tracking files
+arrive, or one file) with its state and tables below ``root``. With
+``available_now`` (the default) it processes what is there and stops; with
+``available_now=False`` it keeps running on a processing-time trigger and the
+returned handle's ``query`` stops it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from huddle.operators import features as feat
@@ -14,10 +22,25 @@ from huddle.streaming import updaters
 from huddle.streaming.runner import run_batches, tracking_stream
 
 
-def _run(spark: SparkSession, source: str, root: str, processor, max_files_per_trigger: int | None, available_now: bool):
+class RunningStream:
+    """A started stream: its ``query`` and the processor whose table it keeps.
+
+    Attribute access falls through to the processor, so ``current()`` (and,
+    for quarantine, ``quarantined()``/``clean()``) read the kept tables.
+    """
+
+    def __init__(self, query: StreamingQuery, processor):
+        self.query = query
+        self.processor = processor
+
+    def __getattr__(self, name):
+        return getattr(self.processor, name)
+
+
+def _run(spark: SparkSession, source: str, root: str, processor, max_files_per_trigger: int | None, available_now: bool) -> RunningStream:
     stream = tracking_stream(spark, source, max_files_per_trigger)
-    run_batches(stream, processor, f"{root}/checkpoint", available_now=available_now)
-    return processor
+    query = run_batches(stream, processor, f"{root}/checkpoint", available_now=available_now)
+    return RunningStream(query, processor)
 
 
 def snap_frames(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, available_now: bool = True):
