@@ -105,3 +105,23 @@ def test_replaying_a_batch_is_harmless(spark, tmp_path, staged):
     processor(batches[1], 1)
     processor(batches[3], 3)
     same(processor.current(), snap.snap_frames(t.tracking))
+
+
+def test_continuous_trigger_processes_arrivals(spark, tmp_path, staged):
+    from huddle.streaming.runner import run_batches, tracking_stream
+
+    folder, files = staged
+    t = load_tables(spark, folder)
+    source = tmp_path / "incoming"
+    source.mkdir()
+    for path in files:
+        os.link(path, source / os.path.basename(path))
+    processor = jobs.updaters.PlayerMaxSpeedUpdater(spark, str(tmp_path / "table"))
+    query = run_batches(tracking_stream(spark, str(source), 2), processor, str(tmp_path / "ck"), available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = t.tracking.where("club <> 'football' AND player_id IS NOT NULL").groupBy("game_id", "player_id").count()
+    got = {(r.game_id, r.player_id): r.frames for r in processor.current().collect()}
+    assert got == {(r.game_id, r.player_id): r["count"] for r in expected.collect()}
