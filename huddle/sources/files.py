@@ -39,12 +39,15 @@ def read_csv_table(
     null_value: str = "NA",
     check_header: bool = True,
     timestamp_format: str = CSV_TIMESTAMP_FORMAT,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read one CSV file whose header names exactly the declared columns.
 
     The file may list the columns in any order; they are bound by name. A header
     that lacks, renames or adds a column raises ``ValueError`` naming the file.
-    The result has the declared column order.
+    The result has the declared column order. Text is kept as stored (no
+    trimming). ``multi_line`` allows quoted values spanning lines, at the cost
+    of reading each file in one task, so it is off by default.
     """
     declared = {f.name: f for f in schema.fields}
     if check_header:
@@ -65,6 +68,9 @@ def read_csv_table(
         .option("enforceSchema", False)
         .option("nullValue", null_value)
         .option("escape", '"')
+        .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
         .option("mode", "FAILFAST")
