@@ -39,7 +39,21 @@ def test_na_text_reads_as_null(spark, tmp_path):
     path = tmp_path / "players.csv"
     path.write_text(
         "player_id,display_name,position,height,weight,birth_date,college_name\n"
-        "1,Made Up Name,NA,6-1,200,NA,NA\n"
+        "1,Made Up Name,NA,6-1,200,NA,NA\n"  # a made-up player
     )
     row = read_csv_table(spark, str(path), schemas.PLAYERS).first()
     assert row.position is None and row.birth_date is None and row.weight == 200
+
+
+def test_text_is_read_as_stored(spark, tmp_path):
+    path = tmp_path / "plays.csv"
+    # made-up play rows for the test
+    path.write_text(
+        "game_id,play_id,play_description,quarter,down,yards_to_go,possession_team,defensive_team,"
+        "absolute_yardline_number,game_clock,pre_snap_home_score,pre_snap_visitor_score,pass_result,"
+        "yards_gained,offense_formation,receiver_alignment,expected_points\n"
+        '1,2,"Made up, with a comma",1,1,10,AAA,BBB,35,15:00,0,0,NA,3,SHOTGUN ,2x2,0.5\n'
+    )
+    row = read_csv_table(spark, str(path), schemas.PLAYS).first()
+    assert row.offense_formation == "SHOTGUN " and row.play_description == "Made up, with a comma"
+    assert row.pass_result is None
