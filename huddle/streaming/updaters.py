@@ -69,11 +69,15 @@ class PlayerMaxSpeedUpdater:
 
 
 class FrameCountUpdater:
-    """Rows per club and one-minute window of frame time (a null club is a group)."""
+    """Rows per club and one-minute window of frame time (a null club is a group).
+
+    The log is partitioned by the window's hour (``yyyyMMddHH``), so a batch
+    reads back only the earlier batches of the hours it touches.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        keys = ["club", "window_start", "window_end", "window_date"]
-        self.log = KeyedLog(spark, root, keys, {"frames": "sum"}, partition="window_date")
+        keys = ["club", "window_start", "window_end", "window_hour"]
+        self.log = KeyedLog(spark, root, keys, {"frames": "sum"}, partition="window_hour")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         timed = batch.where(F.col("time").isNotNull())
@@ -82,7 +86,7 @@ class FrameCountUpdater:
             "club",
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
-            F.to_date(F.col("w.start")).alias("window_date"),
+            F.date_format(F.col("w.start"), "yyyyMMddHH").cast("int").alias("window_hour"),
             "frames",
         )
         self.log.upsert(partials, batch_id)

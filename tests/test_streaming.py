@@ -91,8 +91,15 @@ def test_dedupe_quarantine_counts_and_speed_streams(spark, tmp_path, staged):
     _, speed = run_in_two_goes(spark, tmp_path / "s", files, lambda s, r: jobs.player_max_speed(spark, s, r, max_files_per_trigger=1))
     assert speed.current().count() == t.tracking.where("club <> 'football' AND player_id IS NOT NULL").select("game_id", "player_id").distinct().count()
     _, counts = run_in_two_goes(spark, tmp_path / "c", files, lambda s, r: jobs.frame_counts_per_minute(spark, s, r, max_files_per_trigger=1))
-    total = counts.current().agg({"frames": "sum"}).first()[0]
-    assert total == t.tracking.where("time IS NOT NULL").count()
+    from pyspark.sql import functions as F
+
+    expected = (
+        t.tracking.where("time IS NOT NULL")
+        .groupBy("club", F.window("time", "1 minute").alias("w"))
+        .agg(F.count("*").alias("frames"))
+        .select("club", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "frames")
+    )
+    same(counts.current(), expected)
 
 
 def test_replaying_a_batch_is_harmless(spark, tmp_path, staged):
