@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from huddle.operators import features, formation, quality, snap
 from huddle.sources import load_tables
@@ -89,10 +90,11 @@ def test_dedupe_quarantine_counts_and_speed_streams(spark, tmp_path, staged):
     same(router.quarantined(), bad)
     same(router.clean(), clean)
     _, speed = run_in_two_goes(spark, tmp_path / "s", files, lambda s, r: jobs.player_max_speed(spark, s, r, max_files_per_trigger=1))
-    assert speed.current().count() == t.tracking.where("club <> 'football' AND player_id IS NOT NULL").select("game_id", "player_id").distinct().count()
+    players_only = t.tracking.where("club IS NOT NULL AND club <> 'football' AND player_id IS NOT NULL")
+    same(speed.current(), players_only.groupBy("game_id", "player_id").agg(
+        F.count("*").alias("frames"), F.max("s").alias("max_speed"), F.max("time").alias("last_time")
+    ))
     _, counts = run_in_two_goes(spark, tmp_path / "c", files, lambda s, r: jobs.frame_counts_per_minute(spark, s, r, max_files_per_trigger=1))
-    from pyspark.sql import functions as F
-
     expected = (
         t.tracking.where("time IS NOT NULL")
         .groupBy("club", F.window("time", "1 minute").alias("w"))
