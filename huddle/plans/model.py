@@ -2,8 +2,9 @@
 
 The labelled feature table is computed once per data set and checkpointed to
 the session's checkpoint folder, so every model step reads a materialised
-table instead of re-running the feature joins. Fitted models are kept for the
-life of the Spark application, so scoring jobs reuse the tuned forest.
+table instead of re-running the feature joins. The table and the fitted models
+are kept for the life of the Spark application (keyed by data folder), so
+scoring jobs reuse the tuned forest; a new application starts afresh.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ def examples_with_sides(spark: SparkSession, data_dir: str, settings: ForestSett
 
 
 def training_rows(spark: SparkSession, data_dir: str, settings: ForestSettings = SETTINGS) -> DataFrame:
+    """The training side of the labelled rows with complete numerics."""
     return examples_with_sides(spark, data_dir, settings).where(F.col("split") == "train")
 
 
