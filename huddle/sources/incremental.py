@@ -159,19 +159,62 @@ class KeyedLog:
     def data_path(self) -> str:
         return f"{self.root}/data"
 
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.root}/snapshot"
+
+    def _snapshot_batch(self) -> int | None:
+        """Batch id through which the newest snapshot holds the latest values."""
+        snapshots = read_if_exists(self.spark, self.snapshot_path)
+        if snapshots is None:
+            return None
+        row = snapshots.agg(F.max("through").alias("through")).first()
+        return None if row["through"] is None else int(row["through"])
+
+    def _rows(self, touched: list | None, before: int | None = None) -> DataFrame | None:
+        """Candidate rows (keys, values, batch) from the newest snapshot and later batches.
+
+        ``touched`` restricts to those partitions (None: all); ``before``
+        keeps only batches below it.
+        """
+        through = self._snapshot_batch()
+        if touched is None:
+            data = read_if_exists(self.spark, self.data_path)
+        else:
+            data = read_partitions(self.spark, self.data_path, self.partition, touched)
+        parts = []
+        if data is not None:
+            if through is not None:
+                data = data.where(F.col("batch") > through)
+            if before is not None:
+                data = data.where(F.col("batch") < before)
+            parts.append(data.select(*self.keys, *self.merge, "batch"))
+        if through is not None and (before is None or through < before):
+            root = f"{self.snapshot_path}/through={through}"
+            snap = read_if_exists(self.spark, root) if touched is None else read_partitions(self.spark, root, self.partition, touched)
+            if snap is not None:
+                parts.append(snap.select(*self.keys, *self.merge, F.lit(through).alias("batch")))
+        if not parts:
+            return None
+        rows = parts[0]
+        for other in parts[1:]:
+            rows = rows.unionByName(other, allowMissingColumns=False)
+        return rows
+
     def upsert(self, partials: DataFrame, batch_id: int) -> None:
         """Fold one batch's partial aggregates into the log (re-runnable).
 
-        Only earlier batches of the touched partitions are read back, so a
-        re-run of the batch computes and overwrites the same partitions.
+        Only earlier batches (and the newest snapshot) of the touched
+        partitions are read back, so a re-run of the batch computes and
+        overwrites the same partitions.
         """
         partials = partials.select(*self.keys, *self.merge).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = [r[0] for r in partials.select(self.partition).distinct().collect()]
-            previous = read_partitions(self.spark, self.data_path, self.partition, touched)
+            previous = self._rows(touched, before=batch_id) if touched else None
             combined = partials
             if previous is not None:
-                before = self._latest(previous.where(F.col("batch") < batch_id))
+                before = self._latest(previous)
                 before = before.select(*[F.col(c).cast(partials.schema[c].dataType).alias(c) for c in partials.columns])
                 keys = partials.select(*self.keys).distinct()
                 on = [before[k].eqNullSafe(keys[k]) for k in self.keys]
@@ -188,7 +231,20 @@ class KeyedLog:
 
     def current(self) -> DataFrame:
         """The latest value of every key."""
-        rows = read_if_exists(self.spark, self.data_path)
+        rows = self._rows(None)
         if rows is None:
             raise ValueError(f"nothing written to {self.root} yet")
         return self._latest(rows)
+
+    def compact(self, through_batch: int) -> None:
+        """Write the latest value of every key as of ``through_batch`` as a snapshot.
+
+        Later reads start from the newest snapshot and the batches after it,
+        so their cost stops growing with the stream's history. Only batches
+        that have completed may be compacted; re-running is harmless.
+        """
+        rows = self._rows(None, before=through_batch + 1)
+        if rows is None:
+            return
+        latest = self._latest(rows)
+        latest.write.mode("overwrite").partitionBy(self.partition).parquet(f"{self.snapshot_path}/through={through_batch}")

@@ -43,6 +43,10 @@ class SnapFrameUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.log.upsert(snap_frames(batch, self.spec), batch_id)
 
+    def compact(self, through_batch: int) -> None:
+        """Snapshot the latest values as of a completed batch (see ``KeyedLog.compact``)."""
+        self.log.compact(through_batch)
+
     def current(self) -> DataFrame:
         out = self.log.current()
         return out.select("game_id", "play_id", "play_date", F.col("snap_frame").cast("int").alias("snap_frame"))
@@ -62,6 +66,10 @@ class PlayerMaxSpeedUpdater:
         )
         self.log.upsert(partials, batch_id)
 
+    def compact(self, through_batch: int) -> None:
+        """Snapshot the latest values as of a completed batch (see ``KeyedLog.compact``)."""
+        self.log.compact(through_batch)
+
     def current(self) -> DataFrame:
         return self.log.current().select(
             "game_id", "player_id", F.col("frames").cast("bigint"), "max_speed", "last_time"
@@ -91,6 +99,10 @@ class FrameCountUpdater:
         )
         self.log.upsert(partials, batch_id)
 
+    def compact(self, through_batch: int) -> None:
+        """Snapshot the latest values as of a completed batch (see ``KeyedLog.compact``)."""
+        self.log.compact(through_batch)
+
     def current(self) -> DataFrame:
         return self.log.current().select(
             "club",

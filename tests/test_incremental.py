@@ -45,3 +45,20 @@ def test_upsert_of_resent_games_equals_full_rebuild(spark, tmp_path):
 
     full = features.build_labelled_features(t["tracking"], t["plays"], t["players"], t["player_play"])
     assert_same_rows(loading.labelled_table(spark, root), full)
+
+
+def test_keyed_log_compaction_keeps_values(spark, tmp_path):
+    from huddle.sources.incremental import KeyedLog
+
+    log = KeyedLog(spark, str(tmp_path / "log"), ["g", "k"], {"n": "sum", "hi": "max"}, partition="g")
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "g bigint, k string, n bigint, hi double")
+
+    log.upsert(batch([(1, "a", 2, 1.0), (2, "b", 1, 5.0)]), 0)
+    log.upsert(batch([(1, "a", 3, 0.5)]), 1)
+    log.compact(1)
+    log.upsert(batch([(1, "a", 1, 9.0), (2, "c", 4, None)]), 2)
+    log.upsert(batch([(1, "a", 1, 9.0), (2, "c", 4, None)]), 2)
+    got = sorted(tuple(r) for r in log.current().collect())
+    assert got == [(1, "a", 6, 9.0), (2, "b", 1, 5.0), (2, "c", 4, None)]
