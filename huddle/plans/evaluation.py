@@ -167,12 +167,11 @@ WITH {BASELINE_CTES},
 grid AS (SELECT round(i * 0.05, 2)::DOUBLE AS threshold FROM range(1, 20) t(i)),
 c AS (
   SELECT g.threshold,
-         count(s.score) FILTER (WHERE s.label = 1 AND s.score >= g.threshold) AS tp,
-         count(s.score) FILTER (WHERE s.label = 0 AND s.score >= g.threshold) AS fp,
-         count(s.score) FILTER (WHERE s.label = 0 AND s.score < g.threshold) AS tn,
-         count(s.score) FILTER (WHERE s.label = 1 AND s.score < g.threshold) AS fn
-  FROM grid g LEFT JOIN scored s ON true
-  GROUP BY 1
+         (SELECT count(*) FROM scored s WHERE s.label = 1 AND s.score >= g.threshold) AS tp,
+         (SELECT count(*) FROM scored s WHERE s.label = 0 AND s.score >= g.threshold) AS fp,
+         (SELECT count(*) FROM scored s WHERE s.label = 0 AND s.score < g.threshold) AS tn,
+         (SELECT count(*) FROM scored s WHERE s.label = 1 AND s.score < g.threshold) AS fn
+  FROM grid g
 ),
 r AS (
   SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END::DOUBLE AS precision,
