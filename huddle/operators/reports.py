@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions import any_true, count_where, ratio_or_zero
+from huddle.operators.features import participation_summary
 from huddle.operators.frames import known_plays, player_frames, with_position
-from huddle.operators.snap import DEFAULT_SPEC, snap_lookup, timed_frames
+from huddle.operators.joins import bounded_broadcast
+from huddle.operators.snap import DEFAULT_SPEC, event_frames, snap_lookup, timed_frames
 from huddle.settings import PARTICIPATION_KEY, PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
 
 
@@ -175,3 +177,66 @@ def route_outcome_rates(player_play: DataFrame, players: DataFrame) -> DataFrame
     return counted.withColumn("target_rate", ratio_or_zero(F.col("targets"), F.col("player_plays"))).withColumn(
         "catch_rate", ratio_or_zero(F.col("receptions"), F.col("targets"))
     )
+
+
+# Event that marks the offense set at the line before the snap.
+LINE_SET_EVENT = "line_set"
+
+# Events that end the snap-to-release interval: the ball leaves the quarterback.
+RELEASE_EVENTS = ("handoff", "pass_thrown")
+
+
+def motion_after_line_set(
+    tracking: DataFrame, plays: DataFrame, players: DataFrame, player_play: DataFrame, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Movement of each skill player between the line set and the snap.
+
+    Per player and play-date with a ``line_set`` frame before the snap: rows
+    with line-set frame <= frame < snap frame, the distance moved (sum of
+    ``dis``) and top speed over them, next to the participation flags, so
+    tracked motion can be checked against the in-motion and shift flags.
+    """
+    marks = event_frames(tracking, (LINE_SET_EVENT,), "line_set_frame").join(
+        snap_lookup(tracking, spec), on=list(PLAY_DATE_KEY), how="inner"
+    )
+    marks = bounded_broadcast(marks.where(F.col("line_set_frame") < F.col("snap_frame")), materialize=True)
+    rows = timed_frames(with_position(player_frames(tracking, spec), players, spec.skill_positions))
+    window = rows.join(marks, on=list(PLAY_DATE_KEY), how="inner").where(
+        (F.col("frame_id") >= F.col("line_set_frame")) & (F.col("frame_id") < F.col("snap_frame"))
+    )
+    moved = window.groupBy(*PLAY_DATE_KEY, "player_id", "position").agg(
+        F.count("*").alias("frames"),
+        F.sum("dis").alias("motion_distance"),
+        F.max("s").alias("top_speed"),
+    )
+    moved = known_plays(moved, plays)
+    flags = participation_summary(player_play).select(*PARTICIPATION_KEY, "in_motion_num", "shift_num")
+    joined = moved.join(flags, on=list(PARTICIPATION_KEY), how="left").fillna(0.0, subset=["in_motion_num", "shift_num"])
+    return joined.select(
+        "game_id", "play_id", "player_id", "play_date", "position", "frames",
+        "motion_distance", "top_speed", "in_motion_num", "shift_num",
+    )
+
+
+def snap_to_release(tracking: DataFrame, plays: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Frames from the snap to the first handoff or pass, per play-date.
+
+    The release is the earliest frame at or after the snap carrying one of the
+    release events (the alphabetically first one if both share that frame).
+    Play-dates with a snap but no release keep null release columns.
+    """
+    snaps = snap_lookup(tracking, spec)
+    events = timed_frames(tracking.where(F.col("event").isin(*RELEASE_EVENTS))).select(*PLAY_DATE_KEY, "frame_id", "event")
+    after = events.join(snaps, on=list(PLAY_DATE_KEY), how="inner").where(F.col("frame_id") >= F.col("snap_frame"))
+    first = after.groupBy(*PLAY_DATE_KEY).agg(F.min(F.struct("frame_id", "event")).alias("r"))
+    joined = snaps.join(first, on=list(PLAY_DATE_KEY), how="left").join(
+        distinct_plays(plays, "offense_formation"), on=list(PLAY_KEY), how="left"
+    )
+    return joined.select(
+        *PLAY_DATE_KEY,
+        "offense_formation",
+        "snap_frame",
+        F.col("r.frame_id").alias("release_frame"),
+        F.col("r.event").alias("release_event"),
+        (F.col("r.frame_id") - F.col("snap_frame")).alias("frames_to_release"),
+    )

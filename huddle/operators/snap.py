@@ -47,20 +47,25 @@ def attach_play_dates(plays: DataFrame, tracking: DataFrame) -> DataFrame:
     return dated.select(*plays.columns, "play_date")
 
 
-def snap_frames(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Smallest frame carrying a snap event, per play-date.
+def event_frames(tracking: DataFrame, events: tuple[str, ...], column: str) -> DataFrame:
+    """Smallest frame carrying one of ``events`` (exact match), per play-date.
 
     Only the event filter and four key columns are read, so the scan pushes the
     ``IN`` filter into parquet and the aggregate combines map-side before the
     shuffle: its output is one row per play-date however skewed the plays are.
     """
     return (
-        timed_frames(tracking.where(F.col("event").isin(*spec.snap_events)))
+        timed_frames(tracking.where(F.col("event").isin(*events)))
         .groupBy(*PLAY_DATE_KEY)
-        .agg(F.min("frame_id").alias("snap_frame"))
+        .agg(F.min("frame_id").alias(column))
     )
 
 
+def snap_frames(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Smallest frame carrying a snap event, per play-date."""
+    return event_frames(tracking, spec.snap_events, "snap_frame")
+
+
 def snap_lookup(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, max_broadcast_rows: int = SNAP_BROADCAST_ROWS) -> DataFrame:
     """``snap_frames`` materialised once and broadcast when it is small enough.
 

@@ -79,6 +79,18 @@ def route_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.route_outcome_rates(t.player_play, t.players)
 
 
+def motion_after_line_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill players' movement between the line set and the snap, beside their motion flags."""
+    t = load_tables(spark, data_dir)
+    return reports.motion_after_line_set(t.tracking, t.plays, t.players, t.player_play)
+
+
+def snap_to_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames from the snap to the first handoff or pass, per play-date."""
+    t = load_tables(spark, data_dir)
+    return reports.snap_to_release(t.tracking, t.plays)
+
+
 # Reference SQL (DuckDB dialect), written from the raw tables.
 
 POSITION_FRAME_COUNTS_SQL = f"""
@@ -196,7 +208,61 @@ FROM pp LEFT JOIN pos ON pos.player_id = pp.player_id
 GROUP BY 1, 2
 """
 
+MOTION_AFTER_LINE_SET_SQL = f"""
+WITH {SNAPS_CTE},
+line_set AS (
+  SELECT game_id, play_id, CAST(time AS DATE) AS play_date, min(frame_id) AS line_set_frame
+  FROM tracking WHERE time IS NOT NULL AND event = 'line_set' GROUP BY 1, 2, 3
+),
+flags AS (
+  SELECT game_id, play_id, player_id,
+         max(CASE WHEN in_motion_at_ball_snap THEN 1.0 ELSE 0.0 END)::DOUBLE AS in_motion_num,
+         max(CASE WHEN shift_since_lineset THEN 1.0 ELSE 0.0 END)::DOUBLE AS shift_num
+  FROM player_play GROUP BY 1, 2, 3
+),
+moved AS (
+  SELECT t.game_id, t.play_id, t.player_id, CAST(t.time AS DATE) AS play_date, pl.position,
+         count(*) AS frames, sum(t.dis) AS motion_distance, max(t.s) AS top_speed
+  FROM tracking t
+  JOIN players pl ON pl.player_id = t.player_id
+  JOIN line_set l ON l.game_id = t.game_id AND l.play_id = t.play_id AND l.play_date = CAST(t.time AS DATE)
+  JOIN snaps s ON s.game_id = t.game_id AND s.play_id = t.play_id AND s.play_date = CAST(t.time AS DATE)
+  WHERE t.time IS NOT NULL AND t.club IS NOT NULL AND t.club <> 'football' AND t.player_id IS NOT NULL
+    AND pl.position IN ('QB', 'RB', 'FB', 'TE', 'WR')
+    AND l.line_set_frame < s.snap_frame
+    AND t.frame_id >= l.line_set_frame AND t.frame_id < s.snap_frame
+    AND EXISTS (SELECT 1 FROM plays p WHERE p.game_id = t.game_id AND p.play_id = t.play_id)
+  GROUP BY 1, 2, 3, 4, 5
+)
+SELECT m.game_id, m.play_id, m.player_id, m.play_date, m.position, m.frames, m.motion_distance,
+       m.top_speed, coalesce(f.in_motion_num, 0.0::DOUBLE) AS in_motion_num,
+       coalesce(f.shift_num, 0.0::DOUBLE) AS shift_num
+FROM moved m
+LEFT JOIN flags f ON f.game_id = m.game_id AND f.play_id = m.play_id AND f.player_id = m.player_id
+"""
+
+SNAP_TO_RELEASE_SQL = f"""
+WITH {SNAPS_CTE},
+releases AS (
+  SELECT t.game_id, t.play_id, CAST(t.time AS DATE) AS play_date, t.frame_id, t.event,
+         row_number() OVER (PARTITION BY t.game_id, t.play_id, CAST(t.time AS DATE)
+                            ORDER BY t.frame_id, t.event) AS rn
+  FROM tracking t
+  JOIN snaps s ON s.game_id = t.game_id AND s.play_id = t.play_id AND s.play_date = CAST(t.time AS DATE)
+  WHERE t.time IS NOT NULL AND t.event IN ('handoff', 'pass_thrown') AND t.frame_id >= s.snap_frame
+),
+ctx AS (SELECT DISTINCT game_id, play_id, offense_formation FROM plays)
+SELECT s.game_id, s.play_id, s.play_date, c.offense_formation, s.snap_frame,
+       r.frame_id AS release_frame, r.event AS release_event, r.frame_id - s.snap_frame AS frames_to_release
+FROM snaps s
+LEFT JOIN releases r
+  ON r.game_id = s.game_id AND r.play_id = s.play_id AND r.play_date = s.play_date AND r.rn = 1
+LEFT JOIN ctx c ON c.game_id = s.game_id AND c.play_id = s.play_id
+"""
+
 REFERENCE_SQL = {
+    "motion_after_line_set": MOTION_AFTER_LINE_SET_SQL,
+    "snap_to_release": SNAP_TO_RELEASE_SQL,
     "snap_event_agreement": SNAP_EVENT_AGREEMENT_SQL,
     "route_outcome_rates": ROUTE_OUTCOME_RATES_SQL,
     "position_frame_counts": POSITION_FRAME_COUNTS_SQL,
