@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from huddle.operators import features as feat
 from huddle.operators import frames, snap
 from huddle.sources import load_tables
+from huddle.sources.sinks import write_table
 
 
 def play_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +80,16 @@ def build_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.build_labelled_features(t.tracking, t.plays, t.players, t.player_play)
 
 
+def write_player_features(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the player feature table (one row per player and play-date), by game."""
+    write_table(build_player_features(spark, data_dir), out_path, partition_by=("game_id",))
+
+
+def write_labelled_features(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the labelled feature table (one row per player and play-date), by game."""
+    write_table(build_labelled_features(spark, data_dir), out_path, partition_by=("game_id",))
+
+
 def direction_normalised_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled feature rows computed after mirroring plays that move left."""
     t = load_tables(spark, data_dir)

@@ -33,3 +33,13 @@ def test_stacked_weeks_are_written(spark, tmp_path):
     out = str(tmp_path / "stacked")
     loading.write_stacked_frames(spark, [first, second], out)
     assert spark.read.parquet(out).count() == tracking.count()
+
+
+def test_feature_tables_are_written_one_row_per_key(spark, tmp_path):
+    from huddle.plans import features
+
+    out = str(tmp_path / "labelled")
+    features.write_labelled_features(spark, data_dir("odd"), out)
+    written = spark.read.parquet(out)
+    keys = ["game_id", "play_id", "player_id", "play_date"]
+    assert written.count() == written.select(*keys).distinct().count() > 0
