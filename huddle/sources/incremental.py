@@ -121,21 +121,64 @@ class VersionedGameTable:
         )
         games.select(self.game).distinct().write.mode("overwrite").parquet(f"{self.root}/manifest/version={version}")
 
-    def latest_versions(self) -> DataFrame | None:
+    def latest_versions(self, after: int | None = None, through: int | None = None) -> DataFrame | None:
+        """Latest version per game, optionally among versions in (after, through]."""
         manifest = read_if_exists(self.spark, f"{self.root}/manifest")
         if manifest is None:
             return None
-        return manifest.groupBy(self.game).agg(F.max("version").alias("version"))
+        if after is not None:
+            manifest = manifest.where(F.col("version") > after)
+        if through is not None:
+            manifest = manifest.where(F.col("version") <= through)
+        latest = manifest.groupBy(self.game).agg(F.max("version").alias("version"))
+        return latest.withColumn(self.game, F.col(self.game).cast("bigint"))
+
+    def _snapshot_version(self) -> int | None:
+        snapshots = read_if_exists(self.spark, f"{self.root}/snapshot")
+        if snapshots is None:
+            return None
+        row = snapshots.agg(F.max("through").alias("through")).first()
+        return None if row["through"] is None else int(row["through"])
+
+    def _live(self, latest: DataFrame, versions: DataFrame) -> DataFrame:
+        versions = versions.withColumn(self.game, F.col(self.game).cast("bigint"))
+        return versions.join(bounded_broadcast(latest), on=[self.game, "version"], how="inner")
 
     def current(self, columns: list[str]) -> DataFrame:
-        """The live rows: for every game, those of its latest version."""
-        latest = self.latest_versions()
+        """The live rows: for every game, those of its latest version.
+
+        Reads the newest snapshot (see ``compact``) for games not written since,
+        and only the versions after it for the others.
+        """
+        through = self._snapshot_version()
+        snapshot = None if through is None else read_if_exists(self.spark, f"{self.root}/snapshot/through={through}")
+        if snapshot is None:
+            through = None
+        latest = self.latest_versions(after=through)
         data = read_if_exists(self.spark, f"{self.root}/data")
+        if snapshot is None:
+            if latest is None or data is None:
+                raise ValueError(f"nothing written to {self.root} yet")
+            return self._live(latest, data).select(*columns)
+        snapshot = snapshot.withColumn(self.game, F.col(self.game).cast("bigint"))
         if latest is None or data is None:
-            raise ValueError(f"nothing written to {self.root} yet")
-        data = data.withColumn(self.game, F.col(self.game).cast("bigint"))
-        latest = bounded_broadcast(latest.withColumn(self.game, F.col(self.game).cast("bigint")))
-        return data.join(latest, on=[self.game, "version"], how="inner").select(*columns)
+            return snapshot.select(*columns)
+        newer = self._live(latest, data.where(F.col("version") > through)).select(*columns)
+        kept = snapshot.join(bounded_broadcast(latest.select(self.game)), on=self.game, how="left_anti")
+        return kept.select(*columns).unionByName(newer)
+
+    def compact(self, through_version: int, columns: list[str]) -> None:
+        """Write the live rows as of ``through_version`` as a snapshot.
+
+        Later reads of ``current`` start from it; re-running is harmless.
+        Only versions that are completely written may be compacted.
+        """
+        latest = self.latest_versions(through=through_version)
+        data = read_if_exists(self.spark, f"{self.root}/data")
+        if latest is None or data is None:
+            return
+        live = self._live(latest, data.where(F.col("version") <= through_version)).select(*columns)
+        live.write.mode("overwrite").partitionBy(self.game).parquet(f"{self.root}/snapshot/through={through_version}")
 
 
 class KeyedLog:

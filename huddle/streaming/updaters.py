@@ -215,5 +215,9 @@ class GameRefresher:
         finally:
             rows.unpersist()
 
+    def compact(self, through_batch: int) -> None:
+        """Snapshot the result as of a completed batch (see ``VersionedGameTable.compact``)."""
+        self.table.compact(through_batch, self.columns)
+
     def current(self) -> DataFrame:
         return self.table.current(self.columns)

@@ -62,3 +62,18 @@ def test_keyed_log_compaction_keeps_values(spark, tmp_path):
     log.upsert(batch([(1, "a", 1, 9.0), (2, "c", 4, None)]), 2)
     got = sorted(tuple(r) for r in log.current().collect())
     assert got == [(1, "a", 6, 9.0), (2, "b", 1, 5.0), (2, "c", 4, None)]
+
+
+def test_versioned_table_compaction_keeps_replacements(spark, tmp_path):
+    table = VersionedGameTable(spark, str(tmp_path / "versions"))
+    cols = ["game_id", "v"]
+    rows = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (3, "w")], "game_id bigint, v string")
+    table.write_version(rows, rows.select("game_id"), 1)
+    table.write_version(rows.where("v = 'y'"), spark.createDataFrame([(1,)], "game_id bigint"), 2)
+    table.compact(2, cols)
+    assert sorted(tuple(r) for r in table.current(cols).collect()) == [(1, "y"), (2, "z"), (3, "w")]
+    table.write_version(rows.limit(0), spark.createDataFrame([(2,)], "game_id bigint"), 3)
+    table.write_version(spark.createDataFrame([(3, "v")], "game_id bigint, v string"), spark.createDataFrame([(3,)], "game_id bigint"), 4)
+    assert sorted(tuple(r) for r in table.current(cols).collect()) == [(1, "y"), (3, "v")]
+    table.compact(4, cols)
+    assert sorted(tuple(r) for r in table.current(cols).collect()) == [(1, "y"), (3, "v")]
