@@ -182,35 +182,32 @@ def _auc_from_bins(per_bin: DataFrame) -> DataFrame:
 def threshold_sweep(df: DataFrame, thresholds: list[float], score: str = "score", label: str = "label") -> DataFrame:
     """Confusion counts, precision, recall and F1 for each threshold (score >= t).
 
-    Each row is counted once, in the interval between consecutive thresholds it
-    falls into; counts per threshold are then running sums over the few
-    intervals, so the data is never replicated per threshold.
+    One aggregate computes, for every threshold, the positives and negatives at
+    or above it (two conditional counts per threshold, combined map-side); the
+    single result row is then unpivoted into one row per threshold. Rows are
+    never replicated per threshold.
     """
-    ordered = sorted(thresholds)
-    interval = sum((F.col(score) >= F.lit(t)).cast("int") for t in ordered)
-    is_pos = F.col(label) == 1.0
-    per_interval = df.where(F.col(score).isNotNull()).groupBy(interval.alias("k")).agg(
-        count_where(is_pos).alias("pos"), count_where(~is_pos).alias("neg")
-    )
-    spark = df.sparkSession
-    grid = spark.createDataFrame([(i, float(t)) for i, t in enumerate(ordered, start=1)], "k int, threshold double")
-    all_k = spark.range(0, len(ordered) + 1).select(F.col("id").cast("int").alias("k"))
-    filled = all_k.join(per_interval, on="k", how="left").fillna(0, subset=["pos", "neg"])
-    at_or_above = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy()
-    swept = filled.select(
-        "k",
-        F.sum("pos").over(at_or_above).alias("tp"),
-        F.sum("neg").over(at_or_above).alias("fp"),
-        F.sum("pos").over(whole).alias("P"),
-        F.sum("neg").over(whole).alias("N"),
-    )
-    counts = swept.join(grid, on="k", how="inner").select(
-        "threshold",
-        F.col("tp").cast("bigint").alias("tp"),
-        F.col("fp").cast("bigint").alias("fp"),
-        (F.col("N") - F.col("fp")).cast("bigint").alias("tn"),
-        (F.col("P") - F.col("tp")).cast("bigint").alias("fn"),
+    ordered = sorted(set(thresholds))
+    is_pos, scored = F.col(label) == 1.0, F.col(score).isNotNull()
+    aggs = [count_where(scored & is_pos).alias("P"), count_where(scored & ~is_pos).alias("N")]
+    for i, t in enumerate(ordered):
+        hit = F.col(score) >= F.lit(t)
+        aggs += [count_where(hit & is_pos).alias(f"tp_{i}"), count_where(hit & ~is_pos).alias(f"fp_{i}")]
+    totals = df.agg(*aggs)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(float(t)).alias("threshold"), F.col(f"tp_{i}").alias("tp"), F.col(f"fp_{i}").alias("fp"))
+                for i, t in enumerate(ordered)
+            ]
+        )
+    ).alias("r")
+    counts = totals.select("P", "N", rows).select(
+        "r.threshold",
+        F.col("r.tp").alias("tp"),
+        F.col("r.fp").alias("fp"),
+        (F.col("N") - F.col("r.fp")).alias("tn"),
+        (F.col("P") - F.col("r.tp")).alias("fn"),
     )
     return with_rates(counts)
 
