@@ -69,6 +69,14 @@ def score_counts(df: DataFrame, score: str = "score", label: str = "label", by:
         count_where(is_pos).alias("pos"),
         count_where(~is_pos).alias("neg"),
     )
+    return rank_counts(counts, by, buckets)
+
+
+def rank_counts(counts: DataFrame, by: tuple[str, ...] = (), buckets: int | None = None) -> DataFrame:
+    """Prefix sums for a table of ``(by..., score, pos, neg)``, one row per distinct score.
+
+    See ``score_counts``; this is its second half, for counts made elsewhere.
+    """
     counts = counts.checkpoint()
     if buckets is None:
         distinct = counts.count()
@@ -162,21 +170,7 @@ def binned_roc_auc(df: DataFrame, score: str = "score", label: str = "label", bi
     total = F.col("P") + F.col("N")
     binned = ranked.withColumn("bin", F.floor(rows_below * F.lit(bins) / total).cast("double"))
     per_bin = binned.groupBy(F.col("bin").alias("score")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return _auc_from_bins(per_bin)
-
-
-def _auc_from_bins(per_bin: DataFrame) -> DataFrame:
-    """Exact AUC over a small table of (score, pos, neg) bins."""
-    lower = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_bin.select(
-        "score",
-        "pos",
-        "neg",
-        F.coalesce(F.sum("neg").over(lower), F.lit(0)).alias("neg_below"),
-        F.sum("pos").over(Window.partitionBy()).alias("P"),
-        F.sum("neg").over(Window.partitionBy()).alias("N"),
-    )
-    return auc_from_counts(ranked)
+    return auc_from_counts(rank_counts(per_bin, buckets=MIN_BUCKETS))
 
 
 def threshold_sweep(df: DataFrame, thresholds: list[float], score: str = "score", label: str = "label") -> DataFrame:
