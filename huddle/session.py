@@ -37,9 +37,10 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2, cores
     pruned columns, mostly after a map-side partial aggregate, so shuffles
     start with a quarter as many partitions as scan pieces (at least two per
     core, at most ``MAX_SHUFFLE_PARTITIONS``); adaptive execution coalesces
-    small ones and splits skewed ones at run time. Apply with
-    ``SparkSession.builder.config(map=scale_settings(...))`` or on a running
-    session with ``spark.conf.set``.
+    small ones and splits skewed ones at run time. Checkpoint files that no
+    longer back any DataFrame are removed by Spark's cleaner. Apply with
+    ``SparkSession.builder.config(map=scale_settings(...))`` (the cleaner
+    setting only takes effect when the session starts).
     """
     pieces = max(1, -(-input_bytes // partition_bytes))
     initial = min(MAX_SHUFFLE_PARTITIONS, max(2 * cores, pieces // 4))
@@ -51,4 +52,5 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2, cores
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(initial),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
