@@ -240,3 +240,29 @@ def snap_to_release(tracking: DataFrame, plays: DataFrame, spec: FeatureSpec = D
         F.col("r.event").alias("release_event"),
         (F.col("r.frame_id") - F.col("snap_frame")).alias("frames_to_release"),
     )
+
+
+# Continuous pre-snap features watched for drift (the 0/1 flags are left out).
+DRIFT_FEATURES = (
+    "final_x",
+    "final_y",
+    "mean_speed",
+    "max_speed",
+    "mean_acceleration",
+    "max_acceleration",
+    "total_distance",
+    "mean_direction",
+    "change_in_direction",
+)
+
+
+def weekly_feature_drift(labelled: DataFrame, games: DataFrame) -> DataFrame:
+    """Per season week and position: rows, and mean and sample standard
+    deviation of each continuous feature (nulls skipped), to spot changes in
+    tracking or labelling before a model is retrained on new weeks."""
+    weeks = games.select("game_id", "week").dropDuplicates(["game_id"])
+    joined = labelled.join(weeks, on="game_id", how="left")
+    stats = [F.count("*").alias("rows")]
+    for c in DRIFT_FEATURES:
+        stats += [F.avg(c).alias(f"mean_{c}"), F.stddev_samp(c).alias(f"sd_{c}")]
+    return joined.groupBy("week", "position").agg(*stats)

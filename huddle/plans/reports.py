@@ -79,6 +79,12 @@ def route_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.route_outcome_rates(t.player_play, t.players)
 
 
+def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each continuous feature per week and position."""
+    t = load_tables(spark, data_dir)
+    return reports.weekly_feature_drift(_labelled(t), t.games)
+
+
 def motion_after_line_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill players' movement between the line set and the snap, beside their motion flags."""
     t = load_tables(spark, data_dir)
@@ -260,7 +266,25 @@ LEFT JOIN releases r
 LEFT JOIN ctx c ON c.game_id = s.game_id AND c.play_id = s.play_id
 """
 
+WEEKLY_FEATURE_DRIFT_SQL = f"""
+WITH {PRESNAP_CTES},
+weeks AS (SELECT DISTINCT ON (game_id) game_id, week FROM games)
+SELECT w.week, f.position, count(*) AS rows,
+       avg(f.final_x) AS mean_final_x, stddev_samp(f.final_x) AS sd_final_x,
+       avg(f.final_y) AS mean_final_y, stddev_samp(f.final_y) AS sd_final_y,
+       avg(f.mean_speed) AS mean_mean_speed, stddev_samp(f.mean_speed) AS sd_mean_speed,
+       avg(f.max_speed) AS mean_max_speed, stddev_samp(f.max_speed) AS sd_max_speed,
+       avg(f.mean_acceleration) AS mean_mean_acceleration, stddev_samp(f.mean_acceleration) AS sd_mean_acceleration,
+       avg(f.max_acceleration) AS mean_max_acceleration, stddev_samp(f.max_acceleration) AS sd_max_acceleration,
+       avg(f.total_distance) AS mean_total_distance, stddev_samp(f.total_distance) AS sd_total_distance,
+       avg(f.mean_direction) AS mean_mean_direction, stddev_samp(f.mean_direction) AS sd_mean_direction,
+       avg(f.change_in_direction) AS mean_change_in_direction, stddev_samp(f.change_in_direction) AS sd_change_in_direction
+FROM features f LEFT JOIN weeks w ON w.game_id = f.game_id
+GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "weekly_feature_drift": WEEKLY_FEATURE_DRIFT_SQL,
     "motion_after_line_set": MOTION_AFTER_LINE_SET_SQL,
     "snap_to_release": SNAP_TO_RELEASE_SQL,
     "snap_event_agreement": SNAP_EVENT_AGREEMENT_SQL,
