@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm.tables import documents, without
-from huddle.llm.words import Words, combine, hashed_words, text_slices
+from huddle.llm.words import NOT_ALPHANUMERIC, Words, combine, hashed_words, text_slices
 
 # Every way to replace 3 of 15 words leaves a hit of one of these masks.
 MASKS = ([0, 1, 2, 5, 6], [0, 2, 3, 4, 5], [0, 1, 2, 7, 8], [0, 1, 4, 6, 8])
@@ -25,8 +25,6 @@ LEAST_WORDS, LEAST_SHARE = 12, 0.75
 # Benchmark text indexed and sent to the tasks at a time; more text means more scans.
 BLOCK_CHARACTERS = 32_000_000
 
-# ASCII other than letters and digits stands between words.
-NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FILTER_BITS = 22
 
 
