@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from huddle.llm.words import TextSlice, hash_spans, text_slices
 
 # Distinct words whose ids a task keeps; when it holds more it starts afresh.
 CACHED_WORDS = 1_000_000
-# Bytes of text encoded at a time: common words are then looked up less often.
-ENCODED_BYTES = 2 << 20
+# New words given to the tokenizer at a time: what it returns takes far more memory than the ids.
+ENCODED_WORDS = 4096
 
 SPACE, LETTER, DIGIT, SYMBOL, APOSTROPHE, OTHER = range(6)
 _KIND = np.full(256, OTHER, np.uint8)
@@ -45,7 +46,11 @@ class WordTokenizer:
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.end_id = end_id
+        # Latin letters as the model sees them, once normalised.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {c: spell(chr(c))[0][0] for c in range(0x180) if chr(c).isalpha()}
         self.clear()
 
     def clear(self) -> None:
@@ -72,6 +77,22 @@ class WordTokenizer:
         key[exact] = ~hash_spans(piece.data, start[exact], end[exact], lower=False)
         return row, start, end, key
 
+    def new_words(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text. Words of Latin letters alone go straight to the model, which gives the same ids sooner."""
+        ids: list[list[int]] = [[]] * len(texts)
+        other = []
+        for i, text in enumerate(texts):
+            word = text.lower()
+            if word.isalpha() and max(word) < "\u0180":
+                ids[i] = [token.id for token in self.model.tokenize(word if word.isascii() else word.translate(self.letters))]
+            else:
+                other.append(i)
+        for k in range(0, len(other), ENCODED_WORDS):
+            part = other[k : k + ENCODED_WORDS]
+            for i, found in zip(part, self.tokenizer.encode_batch_fast([texts[i] for i in part], add_special_tokens=False), strict=True):
+                ids[i] = found.ids
+        return ids
+
     def encode(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, the end id after each, and the bounds of each text."""
         row, start, end, key = self.units(piece)
@@ -83,7 +104,7 @@ class WordTokenizer:
         if len(new):
             data = piece.data.tobytes()
             texts = [data[start[i] : end[i]].decode() for i in first[new]]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = self.new_words(texts)
             entry[new] = np.arange(len(new)) + len(self.begin)
             self.known.update(zip(distinct[new].tolist(), entry[new].tolist(), strict=True))
             count = np.fromiter(map(len, found), np.int64, len(found))
@@ -127,7 +148,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int, end_id
             _tokenizers.clear()
             _tokenizers[key] = WordTokenizer(shared.value, end_id)
         for batch in batches:
-            for part in text_slices(batch.column("text"), ENCODED_BYTES):
+            for part in text_slices(batch.column("text")):
                 ids, bounds = _tokenizers[key].encode(part)
                 length = np.diff(bounds)
                 count = -(-length // piece_tokens)
