@@ -78,7 +78,15 @@ def alignments(words: Words, index: SeedIndex) -> np.ndarray:
 
 
 def best_overlap(same: np.ndarray) -> tuple[int, int, int]:
-    """Start, length and number of equal words of the best stretch, where a replaced word costs two equal ones."""
+    """Start, length and number of equal words of the best stretch.
+
+    That is all from the first to the last equal word if enough of it agrees,
+    else the stretch that scores most when a replaced word costs two equal ones.
+    """
+    places = np.flatnonzero(same)
+    start, end = int(places[0]), int(places[-1]) + 1
+    if len(places) >= LEAST_SHARE * (end - start):
+        return start, end - start, len(places)
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -2))])
     lowest = np.minimum.accumulate(total)
     end = int(np.argmax(total - lowest))

@@ -68,7 +68,7 @@ def postfix(expression: str) -> list[str]:
     operand = True
     for token in re.findall(r"[()]|[^\s()]+", expression):
         operator = token.upper() if token.upper() in _BINDING else None
-        if (operator or token == ")") == operand or (token == "(" and not operand):
+        if (operator is not None or token == ")") == operand or (token == "(" and not operand):
             raise ValueError(f"unexpected {token!r} in {expression!r}")
         if operator:
             while waiting and waiting[-1] != "(" and _BINDING[waiting[-1]] >= _BINDING[operator]:

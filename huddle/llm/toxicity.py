@@ -78,20 +78,20 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     of it scores as much.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []
+    # Per segment: start, end, sum before it, sum after it, and the nearest earlier segment that begins at a lower sum.
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
-        start, low, high = at, total[at], total[at + 1]
-        while found:
-            # Segments that begin no lower than this one can't be joined to it, and are passed over for good.
+        start, low, high = at, float(total[at]), float(total[at + 1])
+        while True:
             before = len(found) - 1
             while before >= 0 and found[before][2] >= low:
-                before -= 1
+                before = found[before][4]
             if before < 0 or found[before][3] >= high:
                 break
             start, low = found[before][0], found[before][2]
             del found[before:]
-        found.append((start, at + 1, low, high))
-    return [(start, end, high - low) for start, end, low, high in found]
+        found.append((start, at + 1, low, high, before))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
