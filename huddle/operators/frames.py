@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from huddle.operators.joins import bounded_broadcast
 from huddle.operators.snap import DEFAULT_SPEC, presnap_frames
-from huddle.settings import PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
+from huddle.settings import PLAY_DATE_KEY, FeatureSpec
 
 
 # Field size in yards: x runs along the field including end zones, y across it.
@@ -64,38 +64,30 @@ def player_positions(players: DataFrame, positions: tuple[str, ...]) -> DataFram
     return bounded_broadcast(kept)
 
 
-def play_keys(plays: DataFrame) -> DataFrame:
-    """Distinct ``(game_id, play_id)`` of the plays table."""
-    return plays.select(*PLAY_KEY).distinct()
-
-
 def with_position(frames: DataFrame, players: DataFrame, positions: tuple[str, ...]) -> DataFrame:
     """Attach ``position``; rows of unknown players or other positions drop out."""
     return frames.join(player_positions(players, positions), on="player_id", how="inner")
 
 
-def known_plays(df: DataFrame, plays: DataFrame) -> DataFrame:
-    """Keep rows whose ``(game_id, play_id)`` appears in plays (a semi join)."""
-    return df.join(play_keys(plays), on=list(PLAY_KEY), how="left_semi")
-
-
 def presnap_position_frames(
     tracking: DataFrame,
     players: DataFrame,
     positions: tuple[str, ...],
     spec: FeatureSpec = DEFAULT_SPEC,
     include_ball: bool = False,
+    plays: DataFrame | None = None,
 ) -> DataFrame:
     """Pre-snap player rows of the given positions, with ``play_date`` and ``position``.
 
     Player filters and the (broadcast) position lookup run before the snap join,
     so only rows of wanted players reach the join. With ``include_ball`` the
     ball's rows come along with ``position`` = the ball's club value and a null
-    ``player_id``, so one pass serves players and ball.
+    ``player_id``, so one pass serves players and ball. With ``plays`` only its
+    plays are kept, by filtering the snaps and not the frames.
     """
     if not include_ball:
         rows = with_position(player_frames(tracking, spec), players, positions)
-        return presnap_frames(tracking, spec, rows=rows)
+        return presnap_frames(tracking, spec, rows=rows, plays=plays)
     is_ball = F.col("club") == F.lit(spec.ball_club)
     rows = tracking.where(is_player_row(spec) | is_ball)
     rows = rows.join(player_positions(players, positions), on="player_id", how="left")
@@ -103,7 +95,7 @@ def presnap_position_frames(
     rows = rows.withColumn("player_id", F.when(~is_ball, F.col("player_id"))).withColumn(
         "position", F.when(is_ball, F.lit(spec.ball_club)).otherwise(F.col("position"))
     )
-    return presnap_frames(tracking, spec, rows=rows)
+    return presnap_frames(tracking, spec, rows=rows, plays=plays)
 
 
 def presnap_player_frames(
@@ -113,8 +105,7 @@ def presnap_player_frames(
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Pre-snap rows of offensive skill players on known plays, repeats kept."""
-    frames = presnap_position_frames(tracking, players, spec.skill_positions, spec)
-    frames = known_plays(frames, plays)
+    frames = presnap_position_frames(tracking, players, spec.skill_positions, spec, plays=plays)
     return frames.select(*tracking.columns, "play_date", "position")
 
 

@@ -124,7 +124,7 @@ def auc_from_counts(ranked: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     Null when the group lacks positives or negatives.
     """
     wins = F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")))
-    pairs = F.first("P") * F.first("N")
+    pairs = F.first("P").cast("double") * F.first("N")
     aggs = [F.when(pairs > 0, wins / pairs).alias("roc_auc")]
     return ranked.groupBy(*by).agg(*aggs) if by else ranked.agg(*aggs)
 

@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.operators.frames import play_keys
 from huddle.operators.joins import bounded_broadcast
-from huddle.operators.snap import DEFAULT_SPEC, timed_frames
+from huddle.operators.snap import DEFAULT_SPEC, play_keys, timed_frames
 from huddle.settings import PARTICIPATION_KEY, PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
 
 TRACKING_KEY = ("game_id", "play_id", "player_id", "frame_id")

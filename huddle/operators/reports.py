@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from huddle.functions import any_true, count_where, ratio_or_zero
 from huddle.operators.features import participation_summary
-from huddle.operators.frames import known_plays, player_frames, with_position
+from huddle.operators.frames import player_frames, with_position
 from huddle.operators.joins import bounded_broadcast
-from huddle.operators.snap import DEFAULT_SPEC, event_frames, snap_lookup, timed_frames
+from huddle.operators.snap import DEFAULT_SPEC, event_frames, known_plays, snap_lookup, timed_frames
 from huddle.settings import PARTICIPATION_KEY, PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
 
 
@@ -26,18 +26,17 @@ def position_frame_counts(
 ) -> DataFrame:
     """Tracking rows per skill position: all timed frames, and pre-snap ones.
 
-    Rows are first counted per play-date, frame and position, so the join with
-    the snap frames and the known-play filter see one row per frame and
-    position instead of one per player.
+    The snap join comes first, in place while the snap table is small enough to
+    broadcast. Rows are then counted per play-date and position, and the
+    known-play filter sees only these counts.
     """
     rows = with_position(player_frames(tracking, spec), players, spec.skill_positions)
-    per_frame = timed_frames(rows).groupBy(*PLAY_DATE_KEY, "frame_id", "position").agg(F.count("*").alias("n"))
-    per_frame = known_plays(per_frame, plays)
-    tagged = per_frame.join(snap_lookup(tracking, spec), on=list(PLAY_DATE_KEY), how="left")
-    before = F.col("frame_id") < F.col("snap_frame")
-    return tagged.groupBy("position").agg(
-        F.sum("n").alias("all_frames"),
-        F.coalesce(F.sum(F.when(before, F.col("n"))), F.lit(0)).cast("bigint").alias("presnap_frames"),
+    tagged = timed_frames(rows).join(snap_lookup(tracking, spec), on=list(PLAY_DATE_KEY), how="left")
+    counts = tagged.groupBy(*PLAY_DATE_KEY, "position").agg(
+        F.count("*").alias("n"), F.count_if(F.col("frame_id") < F.col("snap_frame")).alias("before")
+    )
+    return known_plays(counts, plays).groupBy("position").agg(
+        F.sum("n").alias("all_frames"), F.sum("before").alias("presnap_frames")
     )
 
 

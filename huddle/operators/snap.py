@@ -17,9 +17,10 @@ from huddle.settings import BEFORE_SNAP, PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
 
 DEFAULT_SPEC = FeatureSpec()
 
-# Largest snap table (one row per play-date, about 20 bytes) shipped whole to
-# every task; above it the frames are joined to it by a shuffle join.
-SNAP_BROADCAST_ROWS = 5_000_000
+# Largest snap table (one row per play-date) shipped whole to every task; above
+# it the frames are joined to it by a shuffle join. A row takes about 100 bytes
+# once hashed for the join, so the bound is about 200 MB per executor.
+SNAP_BROADCAST_ROWS = 2_000_000
 
 
 def with_play_date(tracking: DataFrame) -> DataFrame:
@@ -66,15 +67,34 @@ def snap_frames(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFr
     return event_frames(tracking, spec.snap_events, "snap_frame")
 
 
-def snap_lookup(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, max_broadcast_rows: int = SNAP_BROADCAST_ROWS) -> DataFrame:
+def play_keys(plays: DataFrame) -> DataFrame:
+    """Distinct ``(game_id, play_id)`` of the plays table."""
+    return plays.select(*PLAY_KEY).distinct()
+
+
+def known_plays(df: DataFrame, plays: DataFrame) -> DataFrame:
+    """Keep rows whose ``(game_id, play_id)`` appears in plays (a semi join)."""
+    return df.join(play_keys(plays), on=list(PLAY_KEY), how="left_semi")
+
+
+def snap_lookup(
+    tracking: DataFrame,
+    spec: FeatureSpec = DEFAULT_SPEC,
+    max_broadcast_rows: int = SNAP_BROADCAST_ROWS,
+    plays: DataFrame | None = None,
+) -> DataFrame:
     """``snap_frames`` materialised once and broadcast when it is small enough.
 
+    With ``plays`` only the snaps of known plays are kept, so an inner join
+    with the lookup also drops the frames of unknown plays.
+
     The snap table is checkpointed (computed once, lineage cut) and its rows
     counted. Below the bound the frames never move: they join the broadcast
     table in place and are aggregated map-side. Above it, the join shuffles
     frames by play-date, and adaptive execution splits a hot play-date.
     """
-    return bounded_broadcast(snap_frames(tracking, spec), max_broadcast_rows, materialize=True)
+    snaps = snap_frames(tracking, spec)
+    return bounded_broadcast(snaps if plays is None else known_plays(snaps, plays), max_broadcast_rows, materialize=True)
 
 
 def tag_before_snap(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -89,13 +109,16 @@ def tag_before_snap(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Da
     return tagged.select(*columns, "play_date", frame_type.alias("frame_type"))
 
 
-def presnap_frames(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, rows: DataFrame | None = None) -> DataFrame:
+def presnap_frames(
+    tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, rows: DataFrame | None = None, plays: DataFrame | None = None
+) -> DataFrame:
     """Rows strictly before their play-date's snap frame, with ``play_date``.
 
     ``rows`` (default: all of ``tracking``) may be a filtered subset of the
     tracking rows; the snap frame is still found from every row of ``tracking``.
-    Play-dates without a snap contribute nothing (inner join).
+    Play-dates without a snap contribute nothing (inner join), nor, with
+    ``plays``, do plays that are not in it.
     """
     subset = tracking if rows is None else rows
-    joined = timed_frames(subset).join(snap_lookup(tracking, spec), on=list(PLAY_DATE_KEY), how="inner")
+    joined = timed_frames(subset).join(snap_lookup(tracking, spec, plays=plays), on=list(PLAY_DATE_KEY), how="inner")
     return joined.where(F.col("frame_id") < F.col("snap_frame")).drop("snap_frame")
