@@ -19,7 +19,16 @@ from huddle import schemas
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a parquet table (file or directory) with a declared schema."""
+    """Read a parquet table (file or directory) with a declared schema.
+
+    Raises ``ValueError`` naming the path when a declared column is missing,
+    which Spark would read as null. The columns are taken from one file's
+    footer; all files of a folder are expected to be written alike.
+    """
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    missing = [field.name for field in schema.fields if field.name.lower() not in stored]
+    if missing:
+        raise ValueError(f"{path} lacks the declared columns {missing}")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -9,13 +9,12 @@ attempt left behind; readers then decide which folders are live:
 * ``VersionedGameTable``: per-game rows replaced by writing a new version; the
   manifest names the latest version of every game, including games whose new
   version has no rows, so stale rows disappear without deleting files.
-* ``KeyedLog``: per-key running aggregates; each batch writes the merged value
-  of the keys it touched, and the latest batch wins per key.
+* ``LatestValues``: values per key; each batch writes those it changed, and the
+  latest batch wins per key.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -116,9 +115,7 @@ class VersionedGameTable:
         Games listed but absent from ``rows`` become empty. Re-running the same
         version overwrites its folders, so it is harmless.
         """
-        rows.hint("rebalance", self.game).write.mode("overwrite").partitionBy(self.game).parquet(
-            f"{self.root}/data/version={version}"
-        )
+        rows.write.mode("overwrite").parquet(f"{self.root}/data/version={version}")
         games.select(self.game).distinct().write.mode("overwrite").parquet(f"{self.root}/manifest/version={version}")
 
     def latest_versions(self, after: int | None = None, through: int | None = None) -> DataFrame | None:
@@ -130,18 +127,14 @@ class VersionedGameTable:
             manifest = manifest.where(F.col("version") > after)
         if through is not None:
             manifest = manifest.where(F.col("version") <= through)
-        latest = manifest.groupBy(self.game).agg(F.max("version").alias("version"))
-        return latest.withColumn(self.game, F.col(self.game).cast("bigint"))
+        return manifest.groupBy(self.game).agg(F.max("version").alias("version"))
 
     def _snapshot_version(self) -> int | None:
-        snapshots = read_if_exists(self.spark, f"{self.root}/snapshot")
-        if snapshots is None:
-            return None
-        row = snapshots.agg(F.max("through").alias("through")).first()
-        return None if row["through"] is None else int(row["through"])
+        """The newest snapshot that was written to its end; one cut short has no record."""
+        finished = read_if_exists(self.spark, f"{self.root}/finished")
+        return None if finished is None else finished.agg(F.max("through")).first()[0]
 
     def _live(self, latest: DataFrame, versions: DataFrame) -> DataFrame:
-        versions = versions.withColumn(self.game, F.col(self.game).cast("bigint"))
         return versions.join(bounded_broadcast(latest), on=[self.game, "version"], how="inner")
 
     def current(self, columns: list[str]) -> DataFrame:
@@ -151,16 +144,13 @@ class VersionedGameTable:
         and only the versions after it for the others.
         """
         through = self._snapshot_version()
-        snapshot = None if through is None else read_if_exists(self.spark, f"{self.root}/snapshot/through={through}")
-        if snapshot is None:
-            through = None
+        snapshot = None if through is None else self.spark.read.parquet(f"{self.root}/snapshot/through={through}")
         latest = self.latest_versions(after=through)
         data = read_if_exists(self.spark, f"{self.root}/data")
         if snapshot is None:
             if latest is None or data is None:
                 raise ValueError(f"nothing written to {self.root} yet")
             return self._live(latest, data).select(*columns)
-        snapshot = snapshot.withColumn(self.game, F.col(self.game).cast("bigint"))
         if latest is None or data is None:
             return snapshot.select(*columns)
         newer = self._live(latest, data.where(F.col("version") > through)).select(*columns)
@@ -170,7 +160,8 @@ class VersionedGameTable:
     def compact(self, through_version: int, columns: list[str]) -> None:
         """Write the live rows as of ``through_version`` as a snapshot.
 
-        Later reads of ``current`` start from it; re-running is harmless.
+        Later reads of ``current`` start from it once its record is written, so
+        a run cut short changes nothing; re-running is harmless.
         Only versions that are completely written may be compacted.
         """
         latest = self.latest_versions(through=through_version)
@@ -178,116 +169,28 @@ class VersionedGameTable:
         if latest is None or data is None:
             return
         live = self._live(latest, data.where(F.col("version") <= through_version)).select(*columns)
-        live.write.mode("overwrite").partitionBy(self.game).parquet(f"{self.root}/snapshot/through={through_version}")
-
+        live.write.mode("overwrite").parquet(f"{self.root}/snapshot/through={through_version}")
+        record = self.spark.createDataFrame([(through_version,)], "through long")
+        record.write.mode("overwrite").parquet(f"{self.root}/finished/snapshot={through_version}")
 
-class KeyedLog:
-    """Per-key aggregates kept current batch by batch.
 
-    ``merge`` maps each value column to an aggregate that combines partial
-    values (``min``, ``max``, ``sum``); a batch writes, for the keys it touched,
-    the merge of their previous value and the batch's partial value. Rows live
-    in ``<partition>=P/batch=B`` folders, so a batch reads back only the
-    partitions it touches.
-    """
+class LatestValues:
+    """Values per key, of which every batch writes those that it changed."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], merge: dict[str, str], partition: str):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
-        self.merge = merge
-        self.partition = partition
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
-
-    @property
-    def snapshot_path(self) -> str:
-        return f"{self.root}/snapshot"
-
-    def _snapshot_batch(self) -> int | None:
-        """Batch id through which the newest snapshot holds the latest values."""
-        snapshots = read_if_exists(self.spark, self.snapshot_path)
-        if snapshots is None:
-            return None
-        row = snapshots.agg(F.max("through").alias("through")).first()
-        return None if row["through"] is None else int(row["through"])
 
-    def _rows(self, touched: list | None, before: int | None = None) -> DataFrame | None:
-        """Candidate rows (keys, values, batch) from the newest snapshot and later batches.
-
-        ``touched`` restricts to those partitions (None: all); ``before``
-        keeps only batches below it.
-        """
-        through = self._snapshot_batch()
-        if touched is None:
-            data = read_if_exists(self.spark, self.data_path)
-        else:
-            data = read_partitions(self.spark, self.data_path, self.partition, touched)
-        parts = []
-        if data is not None:
-            if through is not None:
-                data = data.where(F.col("batch") > through)
-            if before is not None:
-                data = data.where(F.col("batch") < before)
-            parts.append(data.select(*self.keys, *self.merge, "batch"))
-        if through is not None and (before is None or through < before):
-            root = f"{self.snapshot_path}/through={through}"
-            snap = read_if_exists(self.spark, root) if touched is None else read_partitions(self.spark, root, self.partition, touched)
-            if snap is not None:
-                parts.append(snap.select(*self.keys, *self.merge, F.lit(through).alias("batch")))
-        if not parts:
-            return None
-        rows = parts[0]
-        for other in parts[1:]:
-            rows = rows.unionByName(other, allowMissingColumns=False)
-        return rows
-
-    def upsert(self, partials: DataFrame, batch_id: int) -> None:
-        """Fold one batch's partial aggregates into the log (re-runnable).
-
-        Only earlier batches (and the newest snapshot) of the touched
-        partitions are read back, so a re-run of the batch computes and
-        overwrites the same partitions.
-        """
-        partials = partials.select(*self.keys, *self.merge).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = [r[0] for r in partials.select(self.partition).distinct().collect()]
-            previous = self._rows(touched, before=batch_id) if touched else None
-            combined = partials
-            if previous is not None:
-                before = self._latest(previous)
-                before = before.select(*[F.col(c).cast(partials.schema[c].dataType).alias(c) for c in partials.columns])
-                keys = partials.select(*self.keys).distinct()
-                on = [before[k].eqNullSafe(keys[k]) for k in self.keys]
-                combined = partials.unionByName(before.join(keys, on=on, how="left_semi"))
-            merged = combined.groupBy(*self.keys).agg(*[getattr(F, fn)(c).alias(c) for c, fn in self.merge.items()])
-            write_partitions(merged.withColumn("batch", F.lit(batch_id)), self.data_path, [self.partition, "batch"])
-        finally:
-            partials.unpersist()
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = F.max_by(F.struct(*self.merge), "batch").alias("v")
-        picked = rows.groupBy(*self.keys).agg(values)
-        return picked.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in self.merge])
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        """Write one batch's changed rows; running a batch again replaces them."""
+        changed.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
     def current(self) -> DataFrame:
-        """The latest value of every key."""
-        rows = self._rows(None)
+        """The latest row of every key."""
+        rows = read_if_exists(self.spark, self.root)
         if rows is None:
             raise ValueError(f"nothing written to {self.root} yet")
-        return self._latest(rows)
-
-    def compact(self, through_batch: int) -> None:
-        """Write the latest value of every key as of ``through_batch`` as a snapshot.
-
-        Later reads start from the newest snapshot and the batches after it,
-        so their cost stops growing with the stream's history. Only batches
-        that have completed may be compacted; re-running is harmless.
-        """
-        rows = self._rows(None, before=through_batch + 1)
-        if rows is None:
-            return
-        latest = self._latest(rows)
-        latest.write.mode("overwrite").partitionBy(self.partition).parquet(f"{self.snapshot_path}/through={through_batch}")
+        values = [c for c in rows.columns if c not in (*self.keys, "batch")]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+        return latest.select(*self.keys, *[F.col(f"latest.{c}").alias(c) for c in values])

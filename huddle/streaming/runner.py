@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from huddle import schemas
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def stream_path(path: str) -> str:
     """A file-stream location for ``path``.
 
@@ -22,11 +25,13 @@ def stream_path(path: str) -> str:
     return path[:-1] + f"[{path[-1]}]"
 
 
-def tracking_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files that one micro-batch takes. A backlog is read in as many batches as it needs.
+MAX_FILES_PER_TRIGGER = 200
+
+
+def tracking_stream(spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Tracking rows as a stream, read with the declared schema in arrival order."""
-    reader = spark.readStream.schema(schemas.TRACKING)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.TRACKING).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))
 
 
@@ -36,6 +41,7 @@ def run_batches(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``process(batch, batch_id)`` on every micro-batch.
 
@@ -43,11 +49,19 @@ def run_batches(
     a stop the query resumes where it left off and a batch that was cut short
     is replayed with the same id and the same rows; ``process`` writes by batch
     id with overwrite, which makes the replay harmless. With ``available_now``
-    the query stops once everything present at start is processed.
+    the query stops once everything present at start is processed. A stream
+    that aggregates runs in ``update`` mode, which hands over changed rows only.
     """
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "30 seconds")
-    query = writer.start()
+    # Aggregates without a watermark keep every key: on disk, not on the heap.
+    session = stream.sparkSession
+    before = session.conf.get(STATE_STORE, None)
+    session.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = writer.start()
+    finally:
+        session.conf.set(STATE_STORE, before) if before else session.conf.unset(STATE_STORE)
     if available_now:
         query.awaitTermination()
     return query

@@ -15,123 +15,54 @@ from pyspark.sql import functions as F
 
 from huddle import schemas
 from huddle.operators import quality
-from huddle.operators.frames import player_frames
-from huddle.operators.snap import DEFAULT_SPEC, snap_frames
-from huddle.settings import PLAY_DATE_KEY, FeatureSpec
-from huddle.sources.incremental import KeyedLog, VersionedGameTable, read_if_exists, read_partitions, write_partitions
+from huddle.operators.joins import bounded_broadcast
+from huddle.operators.snap import DEFAULT_SPEC
+from huddle.settings import FeatureSpec
+from huddle.sources.incremental import VersionedGameTable, read_if_exists, read_partitions, write_partitions
 
 TRACKING_COLUMNS = [f.name for f in schemas.TRACKING.fields]
 
+# Folders that stored frames are dealt into by game.
+BUCKETS = 4096
+
 
 def _as_tracking(df: DataFrame) -> DataFrame:
     """Declared tracking column order and types (partition columns come back last)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TRACKING.fields])
 
 
-def _games(batch: DataFrame) -> list[int]:
-    """Game ids of one micro-batch (as many as games in the batch)."""
-    return [r[0] for r in batch.select("game_id").distinct().collect()]
-
+def _bucket(buckets: int):
+    """Storage bucket of a row's game: folders stay few however many games there are."""
+    return F.pmod(F.xxhash64("game_id"), F.lit(buckets)).cast("int")
 
-class SnapFrameUpdater:
-    """Keeps the snap frame of every play-date; a late, earlier snap lowers it."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: FeatureSpec = DEFAULT_SPEC):
-        self.spec = spec
-        self.log = KeyedLog(spark, root, list(PLAY_DATE_KEY), {"snap_frame": "min"}, partition="game_id")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.upsert(snap_frames(batch, self.spec), batch_id)
-
-    def compact(self, through_batch: int) -> None:
-        """Snapshot the latest values as of a completed batch (see ``KeyedLog.compact``)."""
-        self.log.compact(through_batch)
-
-    def current(self) -> DataFrame:
-        out = self.log.current()
-        return out.select("game_id", "play_id", "play_date", F.col("snap_frame").cast("int").alias("snap_frame"))
-
-
-class PlayerMaxSpeedUpdater:
-    """Frames, top speed and last frame time per player and game."""
-
-    def __init__(self, spark: SparkSession, root: str, spec: FeatureSpec = DEFAULT_SPEC):
-        self.spec = spec
-        merge = {"frames": "sum", "max_speed": "max", "last_time": "max"}
-        self.log = KeyedLog(spark, root, ["game_id", "player_id"], merge, partition="game_id")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        partials = player_frames(batch, self.spec).groupBy("game_id", "player_id").agg(
-            F.count("*").alias("frames"), F.max("s").alias("max_speed"), F.max("time").alias("last_time")
-        )
-        self.log.upsert(partials, batch_id)
-
-    def compact(self, through_batch: int) -> None:
-        """Snapshot the latest values as of a completed batch (see ``KeyedLog.compact``)."""
-        self.log.compact(through_batch)
-
-    def current(self) -> DataFrame:
-        return self.log.current().select(
-            "game_id", "player_id", F.col("frames").cast("bigint"), "max_speed", "last_time"
-        )
-
-
-class FrameCountUpdater:
-    """Rows per club and one-minute window of frame time (a null club is a group).
-
-    The log is partitioned by the window's hour (``yyyyMMddHH``), so a batch
-    reads back only the earlier batches of the hours it touches.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        keys = ["club", "window_start", "window_end", "window_hour"]
-        self.log = KeyedLog(spark, root, keys, {"frames": "sum"}, partition="window_hour")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where(F.col("time").isNotNull())
-        partials = timed.groupBy("club", F.window("time", "1 minute").alias("w")).agg(F.count("*").alias("frames"))
-        partials = partials.select(
-            "club",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            F.date_format(F.col("w.start"), "yyyyMMddHH").cast("int").alias("window_hour"),
-            "frames",
-        )
-        self.log.upsert(partials, batch_id)
-
-    def compact(self, through_batch: int) -> None:
-        """Snapshot the latest values as of a completed batch (see ``KeyedLog.compact``)."""
-        self.log.compact(through_batch)
-
-    def current(self) -> DataFrame:
-        return self.log.current().select(
-            "club",
-            F.col("window_start").cast("timestamp_ntz"),
-            F.col("window_end").cast("timestamp_ntz"),
-            F.col("frames").cast("bigint"),
-        )
+def _stored(spark: SparkSession, root: str, games: DataFrame, buckets: int) -> DataFrame | None:
+    """Stored rows of ``games``, read from their buckets only; at most ``buckets`` numbers reach the driver."""
+    touched = [row[0] for row in games.select(_bucket(buckets)).distinct().collect()]
+    stored = read_partitions(spark, root, "bucket", touched)
+    return None if stored is None else stored.join(bounded_broadcast(games), "game_id", "left_semi")
 
 
 class DedupeAppender:
     """Appends each distinct tracking row the first time it is seen.
 
-    A batch's rows are compared with the rows already stored for the same games;
-    the table is partitioned by game, then batch, so only those games' folders
-    are read.
+    A batch's rows are compared with the rows already stored for the same games.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = _as_tracking(batch).distinct()
-            stored = read_partitions(self.spark, f"{self.root}/data", "game_id", _games(batch))
+            stored = _stored(self.spark, f"{self.root}/data", batch.select("game_id").distinct(), self.buckets)
             if stored is not None:
                 rows = rows.subtract(_as_tracking(stored.where(F.col("batch") < batch_id)))
-            write_partitions(rows.withColumn("batch", F.lit(batch_id)), f"{self.root}/data", ["game_id", "batch"])
+            rows = rows.withColumns({"bucket": _bucket(self.buckets), "batch": F.lit(batch_id)})
+            write_partitions(rows, f"{self.root}/data", ["bucket", "batch"])
         finally:
             batch.unpersist()
 
@@ -178,42 +109,43 @@ class QuarantineRouter:
 class GameRefresher:
     """Recomputes a per-game result for every game a batch touches.
 
-    Raw rows are kept in a frame store partitioned by game, then batch; for
-    each touched game the result is rebuilt from all of its stored rows
-    (whenever they arrived) and written as that game's new version. Late rows
-    therefore change their play's rows, and the work per batch is bounded by the
-    games it touches: only their folders are listed and read.
+    The rows that the result needs (``keep``) are stored by a hash bucket of
+    the game, then batch. For each touched game the result is rebuilt from all
+    of its stored rows, whenever they arrived, and written as that game's new
+    version. Late rows therefore change their play's rows. Games stay a
+    distributed table throughout.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        build: Callable[[DataFrame, list[int]], DataFrame],
+        keep: Callable[[DataFrame], DataFrame],
+        build: Callable[[DataFrame, DataFrame], DataFrame],
         columns: list[str],
+        buckets: int = BUCKETS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
         self.build = build
         self.columns = columns
+        self.buckets = buckets
         self.table = VersionedGameTable(spark, f"{self.root}/result")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = _as_tracking(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            games = batch.select("game_id").distinct()
             frames_root = f"{self.root}/frames"
-            write_partitions(rows.withColumn("batch", F.lit(batch_id)), frames_root, ["game_id", "batch"])
-            games = _games(rows)
-            if not games:
-                return
-            earlier = read_partitions(self.spark, frames_root, "game_id", games)
-            frames = rows
-            if earlier is not None:
-                frames = _as_tracking(earlier.where(F.col("batch") < batch_id)).unionByName(rows)
-            touched = self.spark.createDataFrame([(g,) for g in games], "game_id bigint")
-            self.table.write_version(self.build(frames, games), touched, batch_id)
+            rows = self.keep(batch).withColumns({"bucket": _bucket(self.buckets), "batch": F.lit(batch_id)})
+            write_partitions(rows, frames_root, ["bucket", "batch"])
+            stored = _stored(self.spark, frames_root, games, self.buckets)
+            if stored is not None:
+                frames = stored.where(F.col("batch") <= batch_id).drop("bucket", "batch")
+                self.table.write_version(self.build(frames, games), games, batch_id)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     def compact(self, through_batch: int) -> None:
         """Snapshot the result as of a completed batch (see ``VersionedGameTable.compact``)."""

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from huddle.plans import loading
-from huddle.sources.incremental import VersionedGameTable
+from huddle.sources.incremental import LatestValues, VersionedGameTable
 from tests.builders import golden_tables
 from tests.compare import assert_same_rows
 
@@ -47,21 +47,27 @@ def test_upsert_of_resent_games_equals_full_rebuild(spark, tmp_path):
     assert_same_rows(loading.labelled_table(spark, root), full)
 
 
-def test_keyed_log_compaction_keeps_values(spark, tmp_path):
-    from huddle.sources.incremental import KeyedLog
-
-    log = KeyedLog(spark, str(tmp_path / "log"), ["g", "k"], {"n": "sum", "hi": "max"}, partition="g")
+def test_latest_values_survive_a_replay(spark, tmp_path):
+    table = LatestValues(spark, str(tmp_path / "values"), ["g", "k"])
 
     def batch(rows):
         return spark.createDataFrame(rows, "g bigint, k string, n bigint, hi double")
 
-    log.upsert(batch([(1, "a", 2, 1.0), (2, "b", 1, 5.0)]), 0)
-    log.upsert(batch([(1, "a", 3, 0.5)]), 1)
-    log.compact(1)
-    log.upsert(batch([(1, "a", 1, 9.0), (2, "c", 4, None)]), 2)
-    log.upsert(batch([(1, "a", 1, 9.0), (2, "c", 4, None)]), 2)
-    got = sorted(tuple(r) for r in log.current().collect())
-    assert got == [(1, "a", 6, 9.0), (2, "b", 1, 5.0), (2, "c", 4, None)]
+    table(batch([(1, "a", 2, 1.0), (2, None, 1, 5.0)]), 0)
+    table(batch([(1, "a", 5, 1.0)]), 1)
+    table(batch([(2, None, 4, None)]), 10)
+    table(batch([(1, "a", 5, 1.0)]), 1)
+    assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a", 5, 1.0), (2, None, 4, None)]
+
+
+def test_a_snapshot_cut_short_loses_no_game(spark, tmp_path):
+    table = VersionedGameTable(spark, str(tmp_path / "versions"))
+    rows = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "game_id bigint, v string")
+    table.write_version(rows, rows.select("game_id"), 1)
+    rows.where("game_id = 2").write.parquet(f"{table.root}/snapshot/through=1")  # as a compaction that stopped would leave it
+    assert table.current(["game_id", "v"]).count() == 3
+    table.compact(1, ["game_id", "v"])
+    assert table.current(["game_id", "v"]).count() == 3
 
 
 def test_versioned_table_compaction_keeps_replacements(spark, tmp_path):

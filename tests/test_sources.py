@@ -3,9 +3,9 @@
 import pytest
 
 from huddle.plans import loading
-from huddle.sources import read_csv_table
+from huddle.sources import read_csv_table, read_table
 from huddle import schemas
-from tests.builders import golden_tables
+from tests.builders import golden_tables, table_df
 from tests.compare import assert_same_rows
 
 CSV = {"header": True, "nullValue": "NA", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -57,3 +57,11 @@ def test_text_is_read_as_stored(spark, tmp_path):
     row = read_csv_table(spark, str(path), schemas.PLAYS).first()
     assert row.offense_formation == "SHOTGUN " and row.play_description == "Made up, with a comma"
     assert row.pass_result is None
+
+
+def test_a_renamed_parquet_column_is_an_error(spark, tmp_path):
+    path = str(tmp_path / "player_play.parquet")
+    renamed = table_df(spark, schemas.PLAYER_PLAY, []).withColumnRenamed("was_targetted_receiver", "was_targeted_receiver")
+    renamed.write.parquet(path)
+    with pytest.raises(ValueError, match="player_play.parquet lacks .*was_targetted_receiver"):
+        read_table(spark, path, schemas.PLAYER_PLAY)

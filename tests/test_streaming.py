@@ -105,32 +105,26 @@ def test_dedupe_quarantine_counts_and_speed_streams(spark, tmp_path, staged):
 
 
 def test_replaying_a_batch_is_harmless(spark, tmp_path, staged):
-    folder, files = staged
-    t = load_tables(spark, folder)
-    processor = jobs.updaters.SnapFrameUpdater(spark, str(tmp_path / "table"))
+    _, files = staged
+    appender = jobs.updaters.DedupeAppender(spark, str(tmp_path / "table"), buckets=3)
     batches = [spark.read.parquet(p) for p in files]
-    for i, batch in enumerate(batches):
-        processor(batch, i)
-    processor(batches[1], 1)
-    processor(batches[3], 3)
-    same(processor.current(), snap.snap_frames(t.tracking))
+    for i in (0, 1, 2, 3, 1, 3):
+        appender(batches[i], i)
+    same(appender.current(), spark.read.parquet(*files).distinct())
 
 
 def test_continuous_trigger_processes_arrivals(spark, tmp_path, staged):
-    from huddle.streaming.runner import run_batches, tracking_stream
-
     folder, files = staged
     t = load_tables(spark, folder)
     source = tmp_path / "incoming"
     source.mkdir()
     for path in files:
         os.link(path, source / os.path.basename(path))
-    processor = jobs.updaters.PlayerMaxSpeedUpdater(spark, str(tmp_path / "table"))
-    query = run_batches(tracking_stream(spark, str(source), 2), processor, str(tmp_path / "ck"), available_now=False, processing_time="1 second")
+    running = jobs.player_max_speed(spark, str(source), str(tmp_path / "job"), max_files_per_trigger=2, available_now=False)
     try:
-        query.processAllAvailable()
+        running.query.processAllAvailable()
     finally:
-        query.stop()
+        running.query.stop()
     expected = t.tracking.where("club <> 'football' AND player_id IS NOT NULL").groupBy("game_id", "player_id").count()
-    got = {(r.game_id, r.player_id): r.frames for r in processor.current().collect()}
+    got = {(r.game_id, r.player_id): r.frames for r in running.current().collect()}
     assert got == {(r.game_id, r.player_id): r["count"] for r in expected.collect()}
