@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from huddle.operators import features as feat
-from huddle.operators import formation, frames, reports
+from huddle.operators import formation, frames, reports, tendencies
 from huddle.plans.features import PRESNAP_CTES, SNAPS_CTE
 from huddle.plans.formation import ARRANGEMENT_CTES
 from huddle.sources import load_tables
@@ -68,6 +68,18 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_coverage(_labelled(t), t.player_play)
 
 
+def team_formation_tendencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scouting report: which positions each offense gives the ball to, by formation."""
+    t = load_tables(spark, data_dir)
+    return tendencies.team_formation_tendencies(_labelled(t), t.plays)
+
+
+def player_usage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled examples with how often the player had got the ball in earlier games."""
+    t = load_tables(spark, data_dir)
+    return tendencies.player_usage_history(_labelled(t), t.player_play, t.games)
+
+
 def snap_event_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the two snap markers of each play-date agree."""
     return reports.snap_event_agreement(load_tables(spark, data_dir).tracking)
@@ -283,7 +295,44 @@ FROM features f LEFT JOIN weeks w ON w.game_id = f.game_id
 GROUP BY 1, 2
 """
 
+TEAM_FORMATION_TENDENCIES_SQL = f"""
+WITH {PRESNAP_CTES},
+teams AS (SELECT DISTINCT game_id, play_id, possession_team FROM plays),
+rows AS (SELECT f.*, t.possession_team FROM features f LEFT JOIN teams t USING (game_id, play_id)),
+groups AS (
+  SELECT possession_team, offense_formation, receiver_alignment, count(DISTINCT (game_id, play_id, play_date)) AS plays
+  FROM rows GROUP BY 1, 2, 3
+),
+positions AS (
+  SELECT possession_team, offense_formation, receiver_alignment, position,
+         count(DISTINCT CASE WHEN label = 1 THEN (game_id, play_id, play_date) END) AS got_ball_plays
+  FROM rows GROUP BY 1, 2, 3, 4
+)
+SELECT p.possession_team, p.offense_formation, p.receiver_alignment, p.position, g.plays, p.got_ball_plays,
+       p.got_ball_plays / g.plays AS share
+FROM positions p JOIN groups g
+  ON p.possession_team IS NOT DISTINCT FROM g.possession_team
+ AND p.offense_formation IS NOT DISTINCT FROM g.offense_formation
+ AND p.receiver_alignment IS NOT DISTINCT FROM g.receiver_alignment
+"""
+
+PLAYER_USAGE_HISTORY_SQL = f"""
+WITH {PRESNAP_CTES},
+used AS (SELECT u.player_id, u.label, g.game_date FROM flags u JOIN games g USING (game_id)),
+dated AS (SELECT f.*, g.game_date FROM features f LEFT JOIN games g USING (game_id)),
+keys AS (SELECT DISTINCT player_id, game_date FROM dated WHERE game_date IS NOT NULL),
+history AS (
+  SELECT k.player_id, k.game_date, count(u.player_id) AS prior_plays, coalesce(sum(u.label), 0)::BIGINT AS prior_got_ball
+  FROM keys k LEFT JOIN used u ON u.player_id = k.player_id AND u.game_date < k.game_date GROUP BY 1, 2
+)
+SELECT d.game_id, d.play_id, d.player_id, d.play_date, h.prior_plays, h.prior_got_ball,
+       CASE WHEN h.prior_plays > 0 THEN h.prior_got_ball / h.prior_plays END AS prior_rate, d.label
+FROM dated d LEFT JOIN history h ON h.player_id = d.player_id AND h.game_date = d.game_date
+"""
+
 REFERENCE_SQL = {
+    "team_formation_tendencies": TEAM_FORMATION_TENDENCIES_SQL,
+    "player_usage_history": PLAYER_USAGE_HISTORY_SQL,
     "weekly_feature_drift": WEEKLY_FEATURE_DRIFT_SQL,
     "motion_after_line_set": MOTION_AFTER_LINE_SET_SQL,
     "snap_to_release": SNAP_TO_RELEASE_SQL,
