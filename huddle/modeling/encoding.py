@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,22 +47,18 @@ def category_index(df: DataFrame, columns: tuple[str, ...] = CATEGORICAL_FEATURE
 
 
 def encoding_stages(categorical: tuple[str, ...] = CATEGORICAL_FEATURES, numeric: tuple[str, ...] = NUMERIC_FEATURES, output: str = "features"):
-    """Indexers, one-hot encoders and the assembler, in pipeline order.
+    """Indexer, one-hot encoder and assembler, in pipeline order; one job counts all categories.
 
     ``handleInvalid='keep'`` sends null and unseen values to an extra last
     index, and ``dropLast`` drops exactly that slot, so such values encode as an
     all-zero block of width equal to the fitted number of values. Numerics are
     not scaled; a null numeric stops assembly (callers drop such rows first).
     """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in categorical
-    ]
-    encoders = [OneHotEncoder(inputCol=f"{c}_index", outputCol=f"{c}_vec", dropLast=True) for c in categorical]
-    assembler = VectorAssembler(
-        inputCols=[*numeric, *[f"{c}_vec" for c in categorical]], outputCol=output, handleInvalid="error"
-    )
-    return [*indexers, *encoders, assembler]
+    indexed, encoded = [f"{c}_index" for c in categorical], [f"{c}_vec" for c in categorical]
+    indexer = StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc")
+    encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True)
+    assembler = VectorAssembler(inputCols=[*numeric, *encoded], outputCol=output, handleInvalid="error")
+    return [indexer, encoder, assembler]
 
 
 def complete_numerics(df: DataFrame, numeric: tuple[str, ...] = NUMERIC_FEATURES) -> DataFrame:
@@ -85,7 +81,7 @@ def slot_names(encoding: PipelineModel, numeric: tuple[str, ...] = NUMERIC_FEATU
     """Name of every slot of the assembled vector: numerics, then ``column=value``."""
     names = list(numeric)
     for stage in encoding.stages:
-        if hasattr(stage, "labelsArray") and hasattr(stage, "getInputCol"):
-            column = stage.getInputCol()
-            names.extend(f"{column}={value}" for value in stage.labelsArray[0])
+        if isinstance(stage, StringIndexerModel):
+            for column, values in zip(stage.getInputCols(), stage.labelsArray, strict=True):
+                names.extend(f"{column}={value}" for value in values)
     return names

@@ -51,17 +51,25 @@ def classifier_pipeline(settings: ForestSettings = ForestSettings()) -> tuple[Pi
     return Pipeline(stages=[*stages, rf]), rf
 
 
-def param_grid(rf: RandomForestClassifier, settings: ForestSettings = ForestSettings()):
-    """The tuning grid; the default settings make it a single point."""
-    return (
-        ParamGridBuilder()
-        .addGrid(rf.numTrees, [settings.num_trees])
-        .addGrid(rf.maxDepth, [settings.max_depth])
-        .addGrid(rf.maxBins, [settings.max_bins])
-        .addGrid(rf.featureSubsetStrategy, [settings.feature_subset_strategy])
-        .addGrid(rf.minInstancesPerNode, [settings.min_instances_per_node])
-        .build()
-    )
+# Settings that can be tuned, and the forest's parameter for each.
+TUNABLE = {
+    "num_trees": "numTrees",
+    "max_depth": "maxDepth",
+    "max_bins": "maxBins",
+    "feature_subset_strategy": "featureSubsetStrategy",
+    "min_instances_per_node": "minInstancesPerNode",
+}
+
+
+def param_grid(rf: RandomForestClassifier, settings: ForestSettings = ForestSettings(), values: dict[str, list] | None = None):
+    """Every combination of ``values`` (a list per setting); settings not in it keep their value."""
+    unknown = set(values or ()) - set(TUNABLE)
+    if unknown:
+        raise ValueError(f"settings that can't be tuned: {sorted(unknown)}")
+    grid = ParamGridBuilder()
+    for name, param in TUNABLE.items():
+        grid.addGrid(rf.getParam(param), (values or {}).get(name, [getattr(settings, name)]))
+    return grid.build()
 
 
 def fit_weighted(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
@@ -70,9 +78,16 @@ def fit_weighted(train: DataFrame, settings: ForestSettings = ForestSettings())
     return pipeline.fit(with_class_weight(train, settings.label, WEIGHT))
 
 
-def tune(train: DataFrame, settings: ForestSettings = ForestSettings(), parallelism: int = 2) -> TrainValidationSplitModel:
+def tune(
+    train: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    parallelism: int = 2,
+    values: dict[str, list] | None = None,
+) -> TrainValidationSplitModel:
     """Pick forest settings by validation ROC AUC, then refit on all of ``train``.
 
+    The candidates are all combinations of ``values`` (see ``param_grid``).
+
     Class weights come from all training rows. Each candidate is fitted on
     ``validation_train_ratio`` of them (a seeded random share) and scored on
     the rest; the validation AUC uses Spark's binned evaluator.
@@ -81,7 +96,7 @@ def tune(train: DataFrame, settings: ForestSettings = ForestSettings(), parallel
     evaluator = BinaryClassificationEvaluator(labelCol=settings.label, metricName="areaUnderROC")
     tvs = TrainValidationSplit(
         estimator=pipeline,
-        estimatorParamMaps=param_grid(rf, settings),
+        estimatorParamMaps=param_grid(rf, settings, values),
         evaluator=evaluator,
         trainRatio=settings.validation_train_ratio,
         parallelism=parallelism,
@@ -90,6 +105,19 @@ def tune(train: DataFrame, settings: ForestSettings = ForestSettings(), parallel
     return tvs.fit(with_class_weight(train, settings.label, WEIGHT))
 
 
+def save_model(model: PipelineModel | TrainValidationSplitModel, path: str) -> None:
+    """Write the fitted pipeline, encoders included, so that other sessions can score with it.
+
+    ``path`` must not hold a model yet.
+    """
+    (model.bestModel if isinstance(model, TrainValidationSplitModel) else model).save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """A pipeline written by ``save_model``, ready for ``score``."""
+    return PipelineModel.load(path)
+
+
 def forest_stage(model) -> RandomForestClassificationModel:
     """The fitted forest inside a pipeline or tuning model."""
     if isinstance(model, TrainValidationSplitModel):

@@ -3,8 +3,10 @@
 The labelled feature table is computed once per data set and checkpointed to
 the session's checkpoint folder, so every model step reads a materialised
 table instead of re-running the feature joins. The table and the fitted models
-are kept for the life of the Spark application (keyed by data folder), so
-scoring jobs reuse the tuned forest; a new application starts afresh.
+are kept for the life of the Spark application, as long as the data folder's
+files stay the same, so scoring jobs reuse the tuned forest. To score in another
+application, save it with ``save_tuned_forest`` and pass its path to
+``score_new_plays``.
 """
 
 from __future__ import annotations
@@ -16,16 +18,28 @@ from huddle.modeling import encoding, forest, split, workflow
 from huddle.operators import features as feat
 from huddle.operators import metrics
 from huddle.plans.features import PRESNAP_CTES
+from huddle.session import new_work_dir
 from huddle.settings import FEATURE_KEY, ForestSettings
-from huddle.sources import load_tables
+from huddle.sources import load_tables, union_by_name
+from huddle.sources.files import table_path
 
 SETTINGS = ForestSettings()
 
 _CACHE: dict[tuple, object] = {}
 
 
+def files_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, size and newest change of the files behind the feature tables; reads no columns."""
+    files = [
+        spark.read.parquet(table_path(data_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        for name in ("tracking", "plays", "players", "player_play")
+    ]
+    found = union_by_name(files).distinct().agg(F.count("*"), F.sum("file_size"), F.max("file_modification_time")).first()
+    return tuple(found)
+
+
 def _memo(spark: SparkSession, kind: str, data_dir: str, settings: ForestSettings, build):
-    key = (spark.sparkContext.applicationId, kind, data_dir, settings)
+    key = (spark.sparkContext.applicationId, kind, data_dir, files_state(spark, data_dir), settings)
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
@@ -132,7 +146,7 @@ def score_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_metrics_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, confusion counts, rates and exact ROC AUC of the tuned forest per side."""
-    return metrics.summarize(score_splits(spark, data_dir), score="probability", by=("split",))
+    return _trained(spark, data_dir).metrics
 
 
 def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +154,21 @@ def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trained(spark, data_dir).metrics
 
 
-def score_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict who gets the ball from pre-snap feature rows (labels not needed)."""
+def save_tuned_forest(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Train and tune on ``data_dir`` and write the model to ``path``."""
+    forest.save_model(tuned_forest(spark, data_dir), path)
+
+
+def score_new_plays(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predict who gets the ball from pre-snap feature rows (labels not needed).
+
+    The model is the one saved at ``model_path``, else the forest tuned on ``data_dir``.
+    """
     t = load_tables(spark, data_dir)
     rows = feat.build_player_features(t.tracking, t.plays, t.players, t.player_play)
     rows = encoding.complete_numerics(rows, SETTINGS.numeric_features)
-    scored = forest.score(tuned_forest(spark, data_dir), rows, SETTINGS.threshold)
-    return scored.select(*FEATURE_KEY, "probability", "prediction")
+    model = forest.load_model(model_path) if model_path else tuned_forest(spark, data_dir)
+    return forest.score(model, rows, SETTINGS.threshold).select(*FEATURE_KEY, "probability", "prediction")
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str, k: int = 3, settings: ForestSettings = SETTINGS) -> DataFrame:
@@ -178,6 +200,22 @@ def cross_validate_forest(spark: SparkSession, data_dir: str, k: int = 3, settin
     )
 
 
+# Settings that ``search_forest_settings`` tries in all combinations.
+SEARCHED = {"max_depth": [5, 10], "min_instances_per_node": [10, 50]}
+
+
+def search_forest_settings(spark: SparkSession, data_dir: str, values: dict[str, list] = SEARCHED, folds: int = 3) -> DataFrame:
+    """Cross-validate a grid of forest settings; refit, save and test the best."""
+    path = f"{new_work_dir(spark, 'search_forest_settings')}/model"
+    return workflow.search_settings(examples_with_sides(spark, data_dir), path, values, SETTINGS, folds)
+
+
+def backtest_weekly_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a forest fitted on past weeks predicts the next, week by week."""
+    games = load_tables(spark, data_dir).games
+    return workflow.backtest_weeks(labelled_examples(spark, data_dir), games, new_work_dir(spark, "backtest_weekly_models"), SETTINGS)
+
+
 # Reference SQL (DuckDB dialect) for the model inputs that SQL can state.
 
 CLASS_BALANCE_SQL = f"""

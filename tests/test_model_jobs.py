@@ -51,3 +51,21 @@ def test_new_plays_are_scored(spark, folder):
     scored = model.score_new_plays(spark, folder)
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert scored.where(F.col("prediction") != (F.col("probability") > 0.5).cast("double")).count() == 0
+
+
+def test_the_forest_beats_chance_on_enough_examples(spark):
+    folder = data_dir("sf0.1")
+    for job in (model.train_and_evaluate_forest, model.model_metrics_per_split):
+        assert all(row.roc_auc > 0.5 for row in job(spark, folder).collect())
+    means = model.score_splits(spark, folder).groupBy("split", "label").agg(F.avg("probability").alias("mean")).collect()
+    means = {(row.split, row.label): row["mean"] for row in means}
+    assert all(means[side, 1.0] > means[side, 0.0] for side in ("train", "test"))
+
+
+def test_new_files_in_a_folder_are_noticed(spark, tmp_path):
+    for name in ("tracking", "plays", "players", "player_play", "games"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = model.labelled_examples(spark, str(tmp_path)).count()
+    spark.read.parquet(f"{data_dir('odd')}/tracking.parquet").write.mode("append").parquet(f"{tmp_path}/tracking.parquet")
+    spark.read.parquet(f"{data_dir('odd')}/plays.parquet").write.mode("append").parquet(f"{tmp_path}/plays.parquet")
+    assert model.labelled_examples(spark, str(tmp_path)).count() > before

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from huddle.modeling import encoding, forest, split
+from huddle.modeling import encoding, forest, split, workflow
 from huddle.operators import metrics
 from huddle.settings import ForestSettings
 
@@ -101,3 +101,47 @@ def test_tuning_reports_the_single_candidate(spark):
     assert len(report) == 1 and report[0].chosen and 0.0 <= report[0].validation_auc <= 1.0
     params = forest.chosen_params(tuned).first()
     assert (params.num_trees, params.max_depth, params.min_instances_per_node) == (5, 3, 5)
+
+
+def test_a_saved_model_scores_the_same_and_a_grid_reports_every_point(spark, tmp_path):
+    settings = ForestSettings(num_trees=5, max_depth=3, min_instances_per_node=5)
+    data = planted_examples(spark)
+    tuned = forest.tune(data, settings, values={"max_depth": [1, 3]})
+    report = forest.tuning_report(tuned).collect()
+    assert sorted(row.max_depth for row in report) == [1, 3] and sum(row.chosen for row in report) == 1
+    path = str(tmp_path / "model")
+    forest.save_model(tuned, path)
+    scores = [forest.score(model, data).orderBy("k").select("probability").collect() for model in (tuned, forest.load_model(path))]
+    assert scores[0] == scores[1]
+    with pytest.raises(ValueError, match="can't be tuned"):
+        forest.tune(data, settings, values={"depth": [1]})
+
+
+def test_settings_search_and_weekly_backtest(spark, tmp_path):
+    settings = ForestSettings(num_trees=10, max_depth=4, min_instances_per_node=5)
+    examples = planted_examples(spark).select(
+        "*",
+        (F.col("k") % 30).alias("game_id"),
+        F.floor(F.col("k") / 120).cast("int").alias("play_id"),
+        F.col("k").alias("player_id"),
+        F.lit("2026-09-10").cast("date").alias("play_date"),
+    )
+    searched = workflow.search_settings(workflow.with_sides(examples, settings), str(tmp_path / "best"), {"max_depth": [1, 4]}, settings).collect()
+    chosen = [row for row in searched if row.chosen]
+    assert len(searched) == 2 and len(chosen) == 1
+    assert chosen[0].mean_auc == max(row.mean_auc for row in searched) and chosen[0].test_roc_auc > 0.55
+    assert forest.forest_stage(forest.load_model(str(tmp_path / "best"))).getMaxDepth() == chosen[0].max_depth
+
+    # Game 29 has no date; week 1 is only trained on.
+    games = spark.createDataFrame([(g, 2026, 1 + g // 10) for g in range(29)], "game_id bigint, season int, week int")
+    found = {row.week: row for row in workflow.backtest_weeks(examples, games, str(tmp_path / "weeks"), settings).collect()}
+    assert set(found) == {2, 3}
+    assert (found[2].train_rows, found[2].test_rows, found[3].train_rows, found[3].test_rows) == (400, 400, 800, 360)
+    for week, row in found.items():
+        scored = spark.read.parquet(str(tmp_path / "weeks" / "scores" / f"2026-{week}")).collect()
+        best = {}
+        for r in scored:
+            key = (r.game_id, r.play_id)
+            best[key] = max(best.get(key, (-1.0, 0, 0.0)), (r.probability, -r.player_id, r.label))
+        assert (row.plays, row.top_pick_hits) == (len(best), sum(b[2] == 1 for b in best.values()))
+        assert row.positives == sum(r.label == 1 for r in scored) and row.roc_auc > 0.55
