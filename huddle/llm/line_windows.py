@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from huddle.llm.tables import documents
@@ -61,10 +62,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first, last = piece.offsets[i], piece.offsets[i + 1]
                 data, ends = piece.data[first:last], end[bounds[i] : bounds[i + 1]] - first
                 covered = np.zeros(len(ends), bool)
-                if windows[piece.first + i].is_valid:
-                    at = np.asarray(windows[piece.first + i].values)
-                    for k in range(WINDOW):
-                        covered[at + k] = True
+                for run in windows[piece.first + i].as_py() or ():
+                    covered[run["low"] : run["high"] + WINDOW] = True
+                if covered.any():
                     # White space goes with the line after it, so that the lines that stay remain apart.
                     edges = np.concatenate([[0], ends[:-1], [len(data)]])
                     data = data[np.repeat(~covered, np.diff(edges))]
@@ -93,9 +93,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     windows = docs.where("doc_id is not null").mapInArrow(_windows, f"doc_id {kind}, line long, key_a long, key_b long")
     place = F.struct("doc_id", "line")
     repeated = windows.groupBy("key_a", "key_b").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = windows.join(repeated, ["key_a", "key_b"]).where(place != F.col("first")).select("doc_id", "line").distinct().checkpoint()
-    covered = later.groupBy("doc_id").agg(F.collect_list("line").alias("windows"))
-    covered = F.broadcast(covered) if later.count() <= DEFAULT_BROADCAST_ROWS else covered
+    later = windows.join(repeated, ["key_a", "key_b"]).where(place != F.col("first")).select("doc_id", "line").distinct()
+    # Windows that follow each other are one run, so that a document that is all copied takes one row.
+    run = F.col("line") - F.row_number().over(W.partitionBy("doc_id").orderBy("line"))
+    runs = later.withColumn("run", run).groupBy("doc_id", "run").agg(F.min("line").alias("low"), F.max("line").alias("high")).checkpoint()
+    covered = runs.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("windows"))
+    covered = F.broadcast(covered) if runs.count() <= DEFAULT_BROADCAST_ROWS else covered
     return docs.join(covered, "doc_id", "left").mapInArrow(_remove, f"doc_id {kind}, text string, n_lines long, n_removed long")
 
 
