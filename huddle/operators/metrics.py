@@ -162,15 +162,24 @@ def pr_auc(df: DataFrame, score: str = "score", label: str = "label", by: tuple[
 def binned_roc_auc(df: DataFrame, score: str = "score", label: str = "label", bins: int = 1000) -> DataFrame:
     """Approximate ROC AUC after grouping scores into at most ``bins`` bins.
 
-    Bins hold runs of consecutive distinct scores of roughly equal row counts
-    (edges fall on score values); each bin then acts as one tied score.
+    Bins hold about equally many rows, with edges at approximate quantiles of
+    the scores; each bin then acts as one tied score. Rows are aggregated once,
+    and only the bins are ordered.
     """
-    ranked = score_counts(df, score, label)
-    rows_below = F.col("pos_below") + F.col("neg_below")
-    total = F.col("P") + F.col("N")
-    binned = ranked.withColumn("bin", F.floor(rows_below * F.lit(bins) / total).cast("double"))
-    per_bin = binned.groupBy(F.col("bin").alias("score")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return auc_from_counts(rank_counts(per_bin, buckets=MIN_BUCKETS))
+    scored = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).select(F.col(score).alias("score"), F.col(label).alias("label"))
+    binned = Bucketizer(splits=_bucket_edges(scored, bins), inputCol="score", outputCol="bin", handleInvalid="keep").transform(scored)
+    is_pos = F.col("label") == 1.0
+    per_bin = binned.groupBy("bin").agg(count_where(is_pos).alias("pos"), count_where(~is_pos).alias("neg"))
+    below, whole = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    ranked = per_bin.select(
+        "pos",
+        "neg",
+        F.coalesce(F.sum("pos").over(below), F.lit(0)).alias("pos_below"),
+        F.coalesce(F.sum("neg").over(below), F.lit(0)).alias("neg_below"),
+        F.sum("pos").over(whole).alias("P"),
+        F.sum("neg").over(whole).alias("N"),
+    )
+    return auc_from_counts(ranked)
 
 
 def threshold_sweep(df: DataFrame, thresholds: list[float], score: str = "score", label: str = "label") -> DataFrame:

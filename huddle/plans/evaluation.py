@@ -77,10 +77,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 of the baseline per position."""
     scored = _baseline(spark, data_dir)
-    counts = metrics.confusion_counts(scored, by=("position",))
-    rows = scored.groupBy("position").agg(F.count("*").alias("rows"))
-    out = metrics.with_rates(rows.join(counts, on="position"))
-    return out.select("position", "rows", *metrics.CONFUSION_COLUMNS, "precision", "recall", "f1")
+    out = metrics.with_rates(metrics.confusion_counts(scored, by=("position",)))
+    rows = sum((F.col(c) for c in metrics.CONFUSION_COLUMNS), F.lit(0)).cast("bigint")
+    return out.select("position", rows.alias("rows"), *metrics.CONFUSION_COLUMNS, "precision", "recall", "f1")
 
 
 # Reference SQL (DuckDB dialect), written from the raw tables.

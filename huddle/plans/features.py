@@ -81,13 +81,13 @@ def build_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_player_features(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the player feature table (one row per player and play-date), by game."""
-    write_table(build_player_features(spark, data_dir), out_path, partition_by=("game_id",))
+    """Write the player feature table (one row per player and play-date)."""
+    write_table(build_player_features(spark, data_dir), out_path)
 
 
 def write_labelled_features(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the labelled feature table (one row per player and play-date), by game."""
-    write_table(build_labelled_features(spark, data_dir), out_path, partition_by=("game_id",))
+    """Write the labelled feature table (one row per player and play-date)."""
+    write_table(build_labelled_features(spark, data_dir), out_path)
 
 
 def direction_normalised_features(spark: SparkSession, data_dir: str) -> DataFrame:
