@@ -79,27 +79,44 @@ def _training_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([labels, lists], ["label", "grams"])
 
 
-def descend(rows: list[np.ndarray], scale: np.ndarray, signs: np.ndarray, cost: np.ndarray, epochs: int = 12, seed: int = 7):
-    """Hinge-loss weights and bias by dual coordinate descent over ``rows`` of scaled indicators of unit length.
+@dataclass
+class GramLists:
+    """The n-grams of many documents in one array: those of document ``i`` lie between ``bounds[i]`` and ``bounds[i + 1]``."""
+
+    grams: np.ndarray
+    bounds: np.ndarray
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        return self.grams[self.bounds[i] : self.bounds[i + 1]]
+
+
+def unit_row(rows: GramLists, i: int, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of a document and their scaled values, of length 1 together."""
+    values = scale[rows[i]]
+    return rows[i], values / max(float(np.linalg.norm(values)), 1e-9)
+
+
+def descend(rows: GramLists, chosen: np.ndarray, scale: np.ndarray, signs: np.ndarray, cost: np.ndarray, epochs: int = 12, seed: int = 7):
+    """Hinge-loss weights and bias by dual coordinate descent over the ``chosen`` documents.
 
-    One dual variable per row is moved to its best value in turn, kept between
-    0 and the row's ``cost``.
+    One dual variable per document is moved to its best value in turn, kept
+    between 0 and the document's ``cost``.
     """
     weights, bias = np.zeros(len(scale)), 0.0
-    duals = np.zeros(len(rows))
-    values = [scale[row] / max(np.linalg.norm(scale[row]), 1e-9) for row in rows]
+    duals = np.zeros(len(chosen))
     order = np.random.default_rng(seed)
     for _ in range(epochs):
         moved = 0.0
-        for i in order.permutation(len(rows)):
-            slope = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1
-            dual = min(max(duals[i] - slope / 2, 0.0), cost[i])
-            if dual != duals[i]:
-                step = (dual - duals[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+        for k in order.permutation(len(chosen)):
+            row, values = unit_row(rows, chosen[k], scale)
+            slope = signs[k] * (weights[row] @ values + bias) - 1
+            dual = min(max(duals[k] - slope / 2, 0.0), cost[k])
+            if dual != duals[k]:
+                step = (dual - duals[k]) * signs[k]
+                weights[row] += step * values
                 bias += step
                 moved = max(moved, abs(step))
-                duals[i] = dual
+                duals[k] = dual
         if moved < 1e-3:
             break
     return weights, bias
@@ -117,7 +134,9 @@ def fit_quality(examples: DataFrame, documents_used: int = TRAINING_DOCUMENTS) -
     drawn = examples.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) | F.lit(share == 1.0))
     table = drawn.select("text", "label").mapInArrow(_training_grams, "label int, grams array<int>").toArrow()
     labels = table["label"].to_numpy().astype(np.int64)
-    rows = [np.asarray(row.values) for row in table["grams"].combine_chunks()] if len(labels) else []
+    lists = table["grams"].combine_chunks()
+    del table
+    rows = GramLists(lists.values.to_numpy(), lists.offsets.to_numpy())
     if len(np.unique(labels)) < 2:
         level = (labels.sum() + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, np.array([0.0, np.log(level / (1 - level))]))
@@ -131,8 +150,8 @@ def fit_quality(examples: DataFrame, documents_used: int = TRAINING_DOCUMENTS) -
     ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     share_good = labels[fitted].mean()
     cost = np.where(labels[fitted] == 1, 0.5 / share_good, 0.5 / (1 - share_good))
-    weights, bias = descend([rows[i] for i in fitted], ratios, 2.0 * labels[fitted] - 1, cost)
-    margins = np.array([ratios[rows[i]] @ weights[rows[i]] / max(np.linalg.norm(ratios[rows[i]]), 1e-9) + bias for i in checked])
+    weights, bias = descend(rows, fitted, ratios, 2.0 * labels[fitted] - 1, cost)
+    margins = np.array([weights[row] @ values + bias for row, values in (unit_row(rows, i, ratios) for i in checked)])
     return QualityModel(ratios.astype(np.float32), weights.astype(np.float32), bias, fit_logistic(margins[:, None], labels[checked]))
 
 
