@@ -42,9 +42,23 @@ TAG = "spdx license identifier"
 
 # How far each licence restricts reuse, from 0 (free) to 1 (none allowed).
 RESTRICTION = {
-    "public-domain": 0.0, "cc0": 0.0, "unlicense": 0.0, "mit": 0.1, "isc": 0.1, "bsd": 0.1, "apache": 0.1, "cc-by": 0.1,
-    "mpl": 0.4, "epl": 0.4, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.7, "agpl": 0.8, "cc-by-nc": 0.9, "reserved": 1.0,
-}
+    "public-domain": 0.0,
+    "cc0": 0.0,
+    "unlicense": 0.0,
+    "mit": 0.1,
+    "isc": 0.1,
+    "bsd": 0.1,
+    "apache": 0.1,
+    "cc-by": 0.1,
+    "mpl": 0.4,
+    "epl": 0.4,
+    "lgpl": 0.5,
+    "cc-by-sa": 0.5,
+    "gpl": 0.7,
+    "agpl": 0.8,
+    "cc-by-nc": 0.9,
+    "reserved": 1.0,
+}
 UNKNOWN_RESTRICTION = 0.5
 
 _BINDING = {"OR": 1, "AND": 2, "WITH": 3}

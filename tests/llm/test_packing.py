@@ -16,7 +16,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "It's don't WE'VE 'll 12.5!! '90s x9y", "<|endoftext|> ok <|ENDOFTEXT|> <|", "É é ́ ß İ ΑΣ. K ŉ ª 名前です。", "a,'s ”, ..'ve ##x#",
     "word " * 700, "x" * 900, None, "", "\x00\x7f a\x7fb   \x1c",
-]
+]
 
 
 def test_token_ids_are_those_of_the_tokenizer(spark):
