@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,39 +12,86 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from huddle.llm.tables import documents
-from huddle.llm.words import WHITESPACE, TextSlice, combine, hash_spans, mix, text_slices
+from huddle.llm.words import TextSlice, combine, hash_spans, mix, spans, text_slices
 from huddle.operators.joins import DEFAULT_BROADCAST_ROWS
 
 WINDOW = 3
 
-_LINE_END = np.isin(np.arange(256), [0x0A, 0x0D])
+# Every stretch of more than this many words that stands earlier in the corpus is found, wherever it starts.
+UNSEEN_WORDS = 50
+
+# No line is longer than this many words. A stretch then holds a line end in its first and its last so many
+# words, and at least WINDOW whole lines between these two.
+LINE_WORDS = UNSEEN_WORDS // (WINDOW + 1)
+
+# So many words of a stretch lie between these two line ends at least.
+PASSAGE_WORDS = UNSEEN_WORDS + 1 - 2 * LINE_WORDS
+
+_LINE_BREAK = np.isin(np.arange(256), [0x0A, 0x0D])
 _SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
-def lines(piece: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, end and hash of every line that isn't blank.
+@dataclass
+class Lines:
+    """Lines of a slice in order: row, byte span, number of words, and whether a sentence or written line ends there."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    words: np.ndarray
+    closed: np.ndarray
+
+
+def lines(piece: TextSlice) -> Lines:
+    """Every line that isn't blank.
 
     A line ends at a line break, or at the end of a sentence: much text has
-    whole paragraphs in one line. Case and outer white space don't count.
+    whole paragraphs in one line. Within longer sentences it also ends after
+    the word with the least hash of every ``LINE_WORDS`` consecutive words, so
+    that equal stretches are cut alike whatever stands around them.
     """
     data = piece.data
-    cut = np.zeros(len(data) + 1, bool)
-    cut[piece.offsets] = True
-    cut[1:-1] |= _LINE_END[data[:-1]] | (_SENTENCE_END[data[:-1]] & WHITESPACE[data[1:]])
-    start = np.flatnonzero(cut[:-1])
-    end = np.append(start[1:], len(data))
-    filled = np.flatnonzero(~WHITESPACE[data])
-    first, last = np.searchsorted(filled, start), np.searchsorted(filled, end)
-    some = last > first
-    start, first, last = start[some], filled[first[some]], filled[last[some] - 1] + 1
-    return np.searchsorted(piece.offsets, start, "right") - 1, last, hash_spans(data, first, last)
+    row, start, end = spans(piece)
+    if not len(row):
+        return Lines(row, start, end, row, row.astype(bool))
+    closed = np.append(row[1:] != row[:-1], True) | _SENTENCE_END[data[end - 1]]
+    # A break before the first word gives -1, the last word, which closes a line anyway.
+    closed[np.searchsorted(end, np.flatnonzero(_LINE_BREAK[data]), "right") - 1] = True
+    # The upper half orders words by hash, the lower half puts the later of equal words first. Ends of sentences come before all.
+    order = np.where(closed, np.uint64(0), hash_spans(data, start, end) >> np.uint64(32) << np.uint64(32))
+    order |= np.arange(len(order), dtype=np.uint64)[::-1]
+    places = max(0, len(order) - LINE_WORDS + 1)
+    least = order[:places].copy()
+    for k in range(1, LINE_WORDS):
+        np.minimum(least, order[k : k + places], out=least)
+    ends = closed.copy()
+    ends[len(order) - 1 - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+    last = np.flatnonzero(ends)
+    first = np.append(0, last[:-1] + 1)
+    return Lines(row[last], start[first], end[last], last - first + 1, closed[last])
+
+
+def passages(runs: list[dict], words: np.ndarray, closed: np.ndarray) -> np.ndarray:
+    """Which lines of a text lie in a repeated passage, from the runs of its repeated windows.
+
+    A run counts if it holds three whole sentences or written lines, or
+    ``PASSAGE_WORDS`` words: a few short pieces of a sentence may well be equal by chance.
+    """
+    covered = np.zeros(len(words), bool)
+    for run in runs:
+        first, last = run["low"], run["high"] + WINDOW
+        whole = closed[first:last].sum() - (not closed[max(first - 1, 0) : first].all())
+        if whole >= WINDOW or words[first:last].sum() >= PASSAGE_WORDS:
+            covered[first:last] = True
+    return covered
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in text_slices(batch.column("text")):
-            row, _, found = lines(piece)
-            keys = [combine(hashes, list(range(WINDOW))) for hashes in (found, mix(found + np.uint64(1)))]
+            found = lines(piece)
+            row, hashes = found.row, hash_spans(piece.data, found.start, found.end)
+            keys = [combine(values, list(range(WINDOW))) for values in (hashes, mix(hashes + np.uint64(1)))]
             place = np.flatnonzero(row[: len(keys[0])] == row[len(row) - len(keys[0]) :])
             number = place - np.searchsorted(row, row[place])
             ids = batch.column("doc_id").take(pa.array(row[place] + piece.first))
@@ -56,14 +104,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, total, removed = [], [], []
         windows = batch.column("windows")
         for piece in text_slices(batch.column("text")):
-            row, end, _ = lines(piece)
-            bounds = np.searchsorted(row, np.arange(piece.rows + 1))
+            found = lines(piece)
+            bounds = np.searchsorted(found.row, np.arange(piece.rows + 1))
             for i in range(piece.rows):
                 first, last = piece.offsets[i], piece.offsets[i + 1]
-                data, ends = piece.data[first:last], end[bounds[i] : bounds[i + 1]] - first
-                covered = np.zeros(len(ends), bool)
-                for run in windows[piece.first + i].as_py() or ():
-                    covered[run["low"] : run["high"] + WINDOW] = True
+                own = slice(bounds[i], bounds[i + 1])
+                data, ends = piece.data[first:last], found.end[own] - first
+                covered = passages(windows[piece.first + i].as_py() or [], found.words[own], found.closed[own])
                 if covered.any():
                     # White space goes with the line after it, so that the lines that stay remain apart.
                     edges = np.concatenate([[0], ends[:-1], [len(data)]])
@@ -79,10 +126,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Texts without the lines of three-line windows that stood earlier in the corpus.
 
     The corpus is ordered by ``doc_id`` and line. Of equal windows the first
-    stays; the lines that later ones cover, taken together, are removed. A line
-    is only removed where an equal one stands earlier, so every distinct line
-    of the corpus stays at least once. Returns ``doc_id, text, n_lines,
-    n_removed`` for every input row.
+    stays; the lines that later ones cover, taken together, are removed if they
+    hold three whole sentences or written lines, or ``PASSAGE_WORDS`` words. So
+    of every stretch of more than ``UNSEEN_WORDS`` words that stood earlier, at
+    most ``LINE_WORDS`` words stay at either end. A line is only removed where
+    an equal one stands earlier, so every distinct line of the corpus stays at
+    least once. Returns ``doc_id, text, n_lines, n_removed`` for every input
+    row; long sentences count as several lines. Case and white space around a
+    line don't count.
 
     Texts of fewer than three lines stay as they are; null becomes empty. Rows
     that repeat both an id and a text count as one document and keep their

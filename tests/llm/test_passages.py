@@ -30,6 +30,37 @@ def test_later_windows_lose_their_lines(spark):
     assert stays == {line for _, text in rows for line in split_lines(text)}
 
 
+def test_stretches_of_over_fifty_words_are_found_wherever_they_start(spark):
+    rng = random.Random(7)
+    vocabulary = [a + b for a in WORDS for b in WORDS]
+    rows, parts = [], {}
+    for i in range(150):
+        passage = sentence(rng, 51 + i % 20, vocabulary).split()
+        for place in rng.sample(range(50), i % 3):
+            passage[place] += "."
+        rows.append((i, " ".join([sentence(rng, rng.randint(0, 30), vocabulary), *passage, sentence(rng, 20, vocabulary)])))
+        before, after = sentence(rng, rng.randint(1, 30), vocabulary), sentence(rng, rng.randint(1, 30), vocabulary)
+        parts[1000 + i] = before, passage, after
+        rows.append((1000 + i, " ".join([before, *passage]) + rng.choice([" ", "\n"]) + after))
+    found = {row["doc_id"]: row["text"] for row in line_windows.remove_repeated_lines(texts(spark, rows)).collect()}
+    assert all(found[i] == text for i, text in rows if i < 1000)
+    for i, (before, passage, after) in parts.items():
+        words, before, after = found[i].split(), before.split(), after.split()
+        assert words[: len(before)] == before and words[-len(after) :] == after
+        left = words[len(before) : -len(after)]
+        assert any(left == passage[:head] + passage[len(passage) - len(left) + head :] for head in range(len(left) + 1))
+        assert len(left) <= 24
+
+
+def test_short_equal_pieces_of_sentences_stay(spark):
+    rng = random.Random(8)
+    vocabulary = [a + b for a in WORDS for b in WORDS]
+    phrases = [sentence(rng, 20, vocabulary) for _ in range(20)]
+    rows = [(i, f"{sentence(rng, 15, vocabulary)} {phrases[i % 20]} {sentence(rng, 15, vocabulary)}") for i in range(100)]
+    found = line_windows.remove_repeated_lines(texts(spark, rows)).collect()
+    assert sorted((row["doc_id"], row["text"]) for row in found) == rows
+
+
 def test_texts_without_repeats_stay_byte_for_byte(spark):
     rows = [(1, " A b.  C\r\n\n d!\te. F? g "), (2, "x. y. z")]
     assert [(r["doc_id"], r["text"]) for r in line_windows.remove_repeated_lines(texts(spark, rows)).collect()] == rows
