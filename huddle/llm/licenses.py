@@ -63,6 +63,10 @@ UNKNOWN_RESTRICTION = 0.5
 
 _BINDING = {"OR": 1, "AND": 2, "WITH": 3}
 
+# What may stand around an expression: markup, character references and punctuation.
+_AROUND = re.compile(r"(?:</?[a-z][^<>]*>|&#?\w+;|[^\w(])*")
+_TOKEN = re.compile(r"\s*([()]|\w(?:[\w.+:-]*[\w+])?)")
+
 
 def license_label(identifier: str) -> str:
     """Label of a licence identifier such as ``Apache-2.0``: its family, or the identifier itself in lower case."""
@@ -126,6 +130,45 @@ def evaluate(expression: str) -> tuple[set[str], float]:
     return stack[0]
 
 
+def _read(line: str, start: int, prose: bool) -> tuple[int, int]:
+    """Where the expression at ``start`` is last complete, and where it can't be read on.
+
+    In prose, a lower-case word that names no known licence isn't part of it.
+    """
+    complete = at = start
+    depth, operand = 0, True
+    while found := _TOKEN.match(line, at):
+        token = found[1]
+        operator = token.upper() in _BINDING
+        if (operator or token == ")") == operand or (token == "(" and not operand) or (token == ")" and not depth):
+            break
+        if prose and not operator and token.isalpha() and token.islower() and license_label(token) not in RESTRICTION:
+            break
+        depth += (token == "(") - (token == ")")
+        operand = operator or token == "("
+        at = found.end()
+        if not operand and not depth:
+            complete = at
+    return complete, at
+
+
+def leading_expression(line: str) -> str:
+    """The longest well-formed licence expression at the start of what follows a licence tag in its line.
+
+    Quotes and markup around it don't count, and text after it is ignored if
+    the tag has its colon (or an equals sign): without one, a sentence may just
+    speak of the tag. Empty if there is no expression, or if the line ends
+    before the expression does.
+    """
+    start = _AROUND.match(line).end()
+    complete, at = _read(line, start, prose=False)
+    if _AROUND.match(line, at).end() == len(line):
+        return line[start:complete] if complete == at else ""
+    if not re.search("[:=]", line[:start]):
+        return ""
+    return line[start : _read(line, start, prose=True)[0]]
+
+
 def phrase_automaton(names: dict[str, str], notices: dict[str, str]) -> ahocorasick.Automaton:
     """Aho-Corasick automaton of all phrases, each between spaces, with its length, kind and label."""
     automaton = ahocorasick.Automaton()
@@ -143,8 +186,8 @@ def scan_licenses(docs: DataFrame, names: dict[str, str] = NAMES, notices: dict[
     taken as a-z; phrases match whole words. Returns ``doc_id, n_words,
     found``: the finds by word, from 0, each with its ``kind`` (``name``,
     ``notice``, of which the longest at a word counts, or ``expression`` after a licence tag), its sorted ``labels``
-    and its ``restriction``. A tag without a well-formed expression in its line
-    gives none. Null counts as empty; texts without a licence have an empty
+    and its ``restriction``. After a tag the longest well-formed expression
+    counts, whatever follows it in its line; a tag without one gives none. Null counts as empty; texts without a licence have an empty
     list; repeated rows are scanned alike; other columns are ignored.
     """
 
@@ -175,10 +218,10 @@ def scan_licenses(docs: DataFrame, names: dict[str, str] = NAMES, notices: dict[
                         if kind == "tag":
                             begin = end[bounds[i] + word + 2]
                             line = piece.data[begin : line_ends[np.searchsorted(line_ends, begin)]].tobytes().decode()
-                            try:
-                                labels, level = evaluate(line.strip(": \t\r.,;*/"))
-                            except ValueError:
+                            expression = leading_expression(line)
+                            if not expression:
                                 continue
+                            labels, level = evaluate(expression)
                             kind = "expression"
                         finds.append({"word": word, "kind": kind, "labels": sorted(labels), "restriction": level})
                     found.append(finds)

@@ -1,6 +1,6 @@
 import pytest
 
-from huddle.llm.licenses import evaluate, license_label, postfix, scan_licenses
+from huddle.llm.licenses import evaluate, leading_expression, license_label, postfix, scan_licenses
 from tests.llm.corpora import texts
 
 
@@ -17,6 +17,30 @@ def test_malformed_expressions_are_errors(wrong):
         evaluate(wrong)
 
 
+@pytest.mark.parametrize(
+    ("line", "expression"),
+    [
+        (": MIT -->", "MIT"),
+        (': "Apache-2.0 OR MIT",', "Apache-2.0 OR MIT"),
+        ('": "MIT", "private": true}', "MIT"),
+        (":</b> <code>GPL-2.0+</code><br>", "GPL-2.0+"),
+        (": (MIT OR Apache-2.0) AND ISC. See the file LICENSE.", "(MIT OR Apache-2.0) AND ISC"),
+        (": MIT and some more words", "MIT"),
+        (": MIT (see below)", "MIT"),
+        (": MIT)", "MIT"),
+        (" zlib or mit", "zlib or mit"),
+        (": MIT OR", ""),
+        (": (MIT OR ISC -->", ""),
+        (": see the file", ""),
+        (". Each file has one", ""),
+        ("s are short", ""),
+        ("", ""),
+    ],
+)
+def test_expressions_end_where_other_text_begins(line, expression):
+    assert leading_expression(line) == expression
+
+
 def test_labels_are_families():
     assert [license_label(i) for i in ("Apache-2.0", "CC-BY-NC-4.0", "LGPL-2.1+", "Zlib")] == ["apache", "cc-by-nc", "lgpl", "zlib"]
 
@@ -29,6 +53,9 @@ def test_finds_by_word(spark):
         (3, "SPDX-License-Identifier: MIT OR\nGPL"),
         (4, "Creative Commons Attribution-NonCommercial"),
         (5, "GNU Lesser General Public License"),
+        (6, "<!-- SPDX-License-Identifier: MIT -->"),
+        (7, "license = 'SPDX-License-Identifier: GPL-2.0-only' # as agreed"),
+        (8, "SPDX-License-Identifier: ISC This file is part of a library."),
     ]
     found = {
         row["doc_id"]: (row["n_words"], [(f["word"], f["kind"], f["labels"]) for f in row["found"]])
@@ -39,3 +66,6 @@ def test_finds_by_word(spark):
     assert found[3][1] == []
     assert found[4][1] == [(0, "notice", ["cc-by-nc"])]
     assert found[5][1] == [(1, "notice", ["lgpl"]), (2, "name", ["gpl"])]
+    assert found[6][1] == [(0, "expression", ["mit"])]
+    assert found[7][1] == [(1, "expression", ["gpl"])]
+    assert found[8][1] == [(0, "expression", ["isc"])]
