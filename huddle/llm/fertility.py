@@ -139,7 +139,7 @@ def measure_slice(piece: TextSlice, tokenizer: PieceTokenizer) -> dict[str, pa.A
         "n_tokens": pa.array(tokens),
         "chars_per_token": pa.array(written / some),
         "fallback_share": pa.array(in_bytes / some),
-        "token_entropy": pa.array(np.abs(entropy)),
+        "token_entropy": pa.array(np.abs(entropy), pa.float64()),
     }
 
 

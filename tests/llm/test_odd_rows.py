@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from huddle.llm import benchmark_leaks, exact_copies, language, licenses, line_windows, packing, quality, similar_texts, toxicity
+from huddle.llm import benchmark_leaks, exact_copies, fertility, language, licenses, line_windows, packing, quality, similar_texts, toxicity
 from tests.llm.corpora import ODD, texts
 
 NO_QUALITY = quality.QualityModel(np.zeros(quality.FEATURES), np.zeros(quality.FEATURES), 0.0, np.array([1.0, 0.0]))
@@ -26,6 +26,7 @@ OPERATORS = {
     "fitted quality": lambda docs: quality.score_quality(docs, quality.fit_quality(examples(docs))),
     "toxicity": lambda docs: toxicity.score_toxicity(docs, NO_TOXICITY),
     "fitted toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.fit_toxicity(examples(docs))),
+    "fertility": lambda docs: fertility.apply_rules(docs, fertility.default_vocabulary()),
     "languages": lambda docs: language.predict_languages(docs, language.fit_languages(examples(docs).withColumn("lang", F.lit("xx")))),
 }
 
