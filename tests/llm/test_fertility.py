@@ -66,7 +66,7 @@ def test_unusual_texts_go_and_ordinary_ones_stay(spark):
     rng = random.Random(8)
     plain = [(i, sentence(rng, rng.randint(60, 300))) for i in range(200)]
     # Made up: words drowned in signs, bytes that no word spells, and a short text.
-    signs = [(500 + i, sentence(rng, 100).replace(" ", "#%$ &*| ")) for i in range(5)]
+    signs = [(500 + i, sentence(rng, 100).replace(" ", "#%$&*| ")) for i in range(5)]
     strange = [(600 + i, "".join(rng.choice("𒀀𒀁𒀂𒀃 ") for _ in range(150)) + sentence(rng, 100)) for i in range(5)]
     docs = texts(spark, [*plain, *signs, *strange, (700, sentence(rng, 49)), (701, sentence(rng, 10) * 9), (702, None)])
     found = {r["doc_id"]: r for r in fertility.apply_rules(docs, VOCABULARY).collect()}
