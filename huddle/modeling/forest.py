@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from huddle.modeling.encoding import encoding_stages, slot_names
 from huddle.modeling.split import with_class_weight
 from huddle.operators.metrics import probability_of_one
-from huddle.settings import ForestSettings
+from huddle.settings import PLAY_DATE_KEY, ForestSettings
 
 WEIGHT = "weight"
 
@@ -140,6 +140,16 @@ def score(model, df: DataFrame, threshold: float = 0.5) -> DataFrame:
     return scored.withColumn("prediction", (F.col("probability") > F.lit(threshold)).cast("double"))
 
 
+PICK_COLUMNS = (*PLAY_DATE_KEY, "candidates", "player_id", "position", "probability")
+
+
+def top_candidates(scored: DataFrame) -> DataFrame:
+    """Per play-date the number of scored players and the most probable one; of equal ones the smallest id."""
+    likeliest = F.max_by(F.struct("player_id", "position", "probability"), F.struct("probability", -F.col("player_id")))
+    picks = scored.groupBy(*PLAY_DATE_KEY).agg(F.count("*").alias("candidates"), likeliest.alias("pick"))
+    return picks.select(*PLAY_DATE_KEY, "candidates", "pick.player_id", "pick.position", "pick.probability")
+
+
 def tuning_report(model: TrainValidationSplitModel) -> DataFrame:
     """One row per candidate: its settings, validation AUC and whether it was chosen."""
     metrics = list(model.validationMetrics)

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from huddle.plans import model
 from huddle.plans.features import SNAP_FRAMES_SQL, BUILD_LABELLED_FEATURES_SQL, BUILD_PLAYER_FEATURES_SQL
 from huddle.plans.formation import BUILD_FORMATION_SUMMARY_SQL
 from huddle.plans.quality import DEDUPE_TRACKING_SQL, QUARANTINE_TRACKING_ROWS_SQL
@@ -42,6 +43,18 @@ def stream_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.player_features(spark, _source(data_dir), root, tables, labelled=True).current()
 
 
+def live_ball_getter_picks(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The player most likely to get the ball on each play, kept current from the stream.
+
+    The model is read from ``model_path``; without one, the forest tuned on ``data_dir`` is saved first.
+    """
+    root = new_work_dir(spark, "live_ball_getter_picks")
+    if model_path is None:
+        model_path = f"{root}/model"
+        model.save_tuned_forest(spark, data_dir, model_path)
+    return jobs.ball_getter_picks(spark, _source(data_dir), root, load_tables(spark, data_dir), model_path).current()
+
+
 def stream_formation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formation summaries kept current from the stream."""
     tables = load_tables(spark, data_dir)

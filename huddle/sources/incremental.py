@@ -44,16 +44,29 @@ def write_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
     balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(root)
 
 
-def read_partitions(spark: SparkSession, root: str, column: str, values: list) -> DataFrame | None:
-    """Rows of the partitions ``column=value`` of ``root`` for the given values.
+def read_partitions(spark: SparkSession, root: str, columns: list[str], values: list[tuple]) -> DataFrame | None:
+    """Rows of the partitions of ``root`` whose ``columns`` hold one of ``values``.
 
     Only the named partition folders are listed (one brace glob), so the cost
     does not grow with the rest of the table. Returns None when none exists.
     """
     if not values:
         return None
-    pattern = f"{root}/{column}={{{','.join(str(v) for v in values)}}}"
-    return read_if_exists(spark, pattern, base=root)
+    folders = ("/".join(f"{name}={part}" for name, part in zip(columns, value, strict=True)) for value in values)
+    return read_if_exists(spark, f"{root}/{{{','.join(folders)}}}", base=root)
+
+
+def newest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """The newest snapshot of ``root`` that was written to its end; one cut short has no record."""
+    finished = read_if_exists(spark, f"{root}/finished")
+    return None if finished is None else finished.agg(F.max("through")).first()[0]
+
+
+def write_snapshot(rows: DataFrame, root: str, through: int) -> None:
+    """Write ``rows`` as the state after batch ``through``, and then its record."""
+    rows.write.mode("overwrite").parquet(f"{root}/snapshot/through={through}")
+    record = rows.sparkSession.createDataFrame([(through,)], "through long")
+    record.write.mode("overwrite").parquet(f"{root}/finished/snapshot={through}")
 
 
 class SliceTable:
@@ -129,11 +142,6 @@ class VersionedGameTable:
             manifest = manifest.where(F.col("version") <= through)
         return manifest.groupBy(self.game).agg(F.max("version").alias("version"))
 
-    def _snapshot_version(self) -> int | None:
-        """The newest snapshot that was written to its end; one cut short has no record."""
-        finished = read_if_exists(self.spark, f"{self.root}/finished")
-        return None if finished is None else finished.agg(F.max("through")).first()[0]
-
     def _live(self, latest: DataFrame, versions: DataFrame) -> DataFrame:
         return versions.join(bounded_broadcast(latest), on=[self.game, "version"], how="inner")
 
@@ -143,7 +151,7 @@ class VersionedGameTable:
         Reads the newest snapshot (see ``compact``) for games not written since,
         and only the versions after it for the others.
         """
-        through = self._snapshot_version()
+        through = newest_snapshot(self.spark, self.root)
         snapshot = None if through is None else self.spark.read.parquet(f"{self.root}/snapshot/through={through}")
         latest = self.latest_versions(after=through)
         data = read_if_exists(self.spark, f"{self.root}/data")
@@ -169,9 +177,7 @@ class VersionedGameTable:
         if latest is None or data is None:
             return
         live = self._live(latest, data.where(F.col("version") <= through_version)).select(*columns)
-        live.write.mode("overwrite").parquet(f"{self.root}/snapshot/through={through_version}")
-        record = self.spark.createDataFrame([(through_version,)], "through long")
-        record.write.mode("overwrite").parquet(f"{self.root}/finished/snapshot={through_version}")
+        write_snapshot(live, self.root, through_version)
 
 
 class LatestValues:
@@ -184,13 +190,30 @@ class LatestValues:
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         """Write one batch's changed rows; running a batch again replaces them."""
-        changed.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{self.root}/data/batch={batch_id}")
 
-    def current(self) -> DataFrame:
-        """The latest row of every key."""
-        rows = read_if_exists(self.spark, self.root)
+    def _latest(self, through: int | None = None) -> DataFrame:
+        """The latest row of every key with its ``batch``, from the newest snapshot and the batches after it."""
+        start = newest_snapshot(self.spark, self.root)
+        rows = read_if_exists(self.spark, f"{self.root}/data")
         if rows is None:
             raise ValueError(f"nothing written to {self.root} yet")
-        values = [c for c in rows.columns if c not in (*self.keys, "batch")]
+        if through is not None:
+            rows = rows.where(F.col("batch") <= through)
+        if start is not None:
+            rows = rows.where(F.col("batch") > start).unionByName(self.spark.read.parquet(f"{self.root}/snapshot/through={start}"))
+        values = [c for c in rows.columns if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
         return latest.select(*self.keys, *[F.col(f"latest.{c}").alias(c) for c in values])
+
+    def current(self) -> DataFrame:
+        """The latest row of every key."""
+        return self._latest().drop("batch")
+
+    def compact(self, through_batch: int) -> None:
+        """Write the latest rows as of a completed batch; later reads start from them.
+
+        A run cut short changes nothing, and running it again is harmless.
+        """
+        if through_batch > (newest_snapshot(self.spark, self.root) or -1):
+            write_snapshot(self._latest(through_batch), self.root, through_batch)

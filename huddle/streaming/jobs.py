@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from huddle.modeling import forest
+from huddle.modeling.encoding import complete_numerics
 from huddle.operators import features as feat
 from huddle.operators import formation, snap
 from huddle.operators.features import FEATURE_COLUMNS
@@ -114,6 +116,25 @@ def player_features(spark: SparkSession, source: str, root: str, tables: Tables,
     return _run(spark, source, root, refresher, max_files_per_trigger, available_now)
 
 
+def ball_getter_picks(
+    spark: SparkSession, source: str, root: str, tables: Tables, model_path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER, available_now: bool = True
+):
+    """Per play-date the player most likely to get the ball, by the forest saved at ``model_path``.
+
+    Late rows change their play's pick. The model is loaded once, when the stream starts.
+    """
+    model = forest.load_model(model_path)
+
+    def build(frames: DataFrame, games: DataFrame) -> DataFrame:
+        plays, participation = (t.join(games, "game_id", "left_semi") for t in (tables.plays, tables.player_play))
+        rows = feat.player_features(feat.presnap_states(frames, plays, tables.players), plays, participation)
+        return forest.top_candidates(forest.score(model, complete_numerics(rows)))
+
+    keep = partial(needed_frames, players=tables.players, positions=SKILL_POSITIONS)
+    refresher = updaters.GameRefresher(spark, f"{root}/table", keep, build, list(forest.PICK_COLUMNS))
+    return _run(spark, source, root, refresher, max_files_per_trigger, available_now)
+
+
 def formation_summary(spark: SparkSession, source: str, root: str, tables: Tables, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER, available_now: bool = True):
     """Per play-date formation summaries rebuilt per touched game."""
 

@@ -36,11 +36,36 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("game_id"), F.lit(buckets)).cast("int")
 
 
-def _stored(spark: SparkSession, root: str, games: DataFrame, buckets: int) -> DataFrame | None:
-    """Stored rows of ``games``, read from their buckets only; at most ``buckets`` numbers reach the driver."""
-    touched = [row[0] for row in games.select(_bucket(buckets)).distinct().collect()]
-    stored = read_partitions(spark, root, "bucket", touched)
-    return None if stored is None else stored.join(bounded_broadcast(games), "game_id", "left_semi")
+class StoredRows:
+    """Arrived tracking rows in folders by bucket and batch, with a list of the games in each.
+
+    A batch that touches a game reads only the folders that hold rows of it,
+    however many other games or batches the table has.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int):
+        self.spark = spark
+        self.data = f"{root}/data"
+        self.games = f"{root}/games"
+        self.buckets = buckets
+
+    def write(self, rows: DataFrame, games: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, which belong to ``games``; running a batch again replaces them."""
+        place = {"bucket": _bucket(self.buckets), "batch": F.lit(batch_id)}
+        write_partitions(rows.withColumns(place), self.data, ["bucket", "batch"])
+        write_partitions(games.withColumns(place), self.games, ["bucket", "batch"])
+
+    def read(self, games: DataFrame) -> DataFrame | None:
+        """Stored rows of ``games`` with their ``batch``, or None without any."""
+        buckets = games.select(_bucket(self.buckets)).distinct().collect()
+        listed = read_partitions(self.spark, self.games, ["bucket"], buckets)
+        if listed is None:
+            return None
+        touched = bounded_broadcast(games)
+        # One number pair per folder reaches the driver, no games.
+        folders = listed.join(touched, "game_id", "left_semi").select("bucket", "batch").distinct().collect()
+        stored = read_partitions(self.spark, self.data, ["bucket", "batch"], folders)
+        return None if stored is None else stored.join(touched, "game_id", "left_semi")
 
 
 class DedupeAppender:
@@ -52,22 +77,21 @@ class DedupeAppender:
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.rows = StoredRows(spark, self.root, buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = _as_tracking(batch).distinct()
-            stored = _stored(self.spark, f"{self.root}/data", batch.select("game_id").distinct(), self.buckets)
+            rows, games = _as_tracking(batch).distinct(), batch.select("game_id").distinct()
+            stored = self.rows.read(games)
             if stored is not None:
                 rows = rows.subtract(_as_tracking(stored.where(F.col("batch") < batch_id)))
-            rows = rows.withColumns({"bucket": _bucket(self.buckets), "batch": F.lit(batch_id)})
-            write_partitions(rows, f"{self.root}/data", ["bucket", "batch"])
+            self.rows.write(rows, games, batch_id)
         finally:
             batch.unpersist()
 
     def current(self) -> DataFrame:
-        stored = read_if_exists(self.spark, f"{self.root}/data")
+        stored = read_if_exists(self.spark, self.rows.data)
         if stored is None:
             raise ValueError(f"nothing written to {self.root} yet")
         return _as_tracking(stored)
@@ -130,17 +154,15 @@ class GameRefresher:
         self.keep = keep
         self.build = build
         self.columns = columns
-        self.buckets = buckets
+        self.frames = StoredRows(spark, f"{self.root}/frames", buckets)
         self.table = VersionedGameTable(spark, f"{self.root}/result")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             games = batch.select("game_id").distinct()
-            frames_root = f"{self.root}/frames"
-            rows = self.keep(batch).withColumns({"bucket": _bucket(self.buckets), "batch": F.lit(batch_id)})
-            write_partitions(rows, frames_root, ["bucket", "batch"])
-            stored = _stored(self.spark, frames_root, games, self.buckets)
+            self.frames.write(self.keep(batch), games, batch_id)
+            stored = self.frames.read(games)
             if stored is not None:
                 frames = stored.where(F.col("batch") <= batch_id).drop("bucket", "batch")
                 self.table.write_version(self.build(frames, games), games, batch_id)
