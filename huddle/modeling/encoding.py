@@ -67,6 +67,16 @@ def complete_numerics(df: DataFrame, numeric: tuple[str, ...] = NUMERIC_FEATURES
     return df.where(cond)
 
 
+def mark_missing(df: DataFrame, columns: tuple[str, ...]) -> tuple[DataFrame, tuple[str, ...]]:
+    """Make nullable numbers fit for a model: null becomes 0, and a second column says that it was null.
+
+    Returns the rows and the names of all columns that now stand for ``columns``.
+    """
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns}
+    marks = {f"{c}_missing": F.col(c).isNull().cast("double") for c in columns}
+    return df.withColumns(filled | marks), (*filled, *marks)
+
+
 def fit_encoding(df: DataFrame, categorical: tuple[str, ...] = CATEGORICAL_FEATURES, numeric: tuple[str, ...] = NUMERIC_FEATURES) -> PipelineModel:
     """Fit the indexers and encoders on ``df``."""
     return Pipeline(stages=encoding_stages(categorical, numeric)).fit(df)

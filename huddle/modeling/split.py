@@ -60,6 +60,11 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
+def has_both_labels(df: DataFrame, label: str = "label") -> bool:
+    """Whether ``df`` holds positive and negative rows, which class weights need."""
+    return df.select(F.count_distinct(label)).first()[0] == 2
+
+
 def with_class_weight(df: DataFrame, label: str = "label", weight: str = "weight") -> DataFrame:
     """Attach the balanced class weight of each row's label as ``weight``.
 

@@ -64,10 +64,6 @@ def _auc(scored: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return metrics.roc_auc(scored, score="probability", by=by)
 
 
-def _has_both_labels(rows: DataFrame, label: str) -> bool:
-    return rows.select(F.count_distinct(label)).first()[0] == 2
-
-
 def search_settings(
     sides: DataFrame,
     model_path: str,
@@ -87,7 +83,7 @@ def search_settings(
     sides = split.hash_folds(sides, keys, folds, settings.seed).checkpoint()
     train, test = (sides.where(F.col("split") == side) for side in ("train", "test"))
     parts = [(train.where(F.col("fold") != k), train.where(F.col("fold") == k)) for k in range(folds)]
-    parts = [part for part in parts if all(_has_both_labels(rows, settings.label) for rows in part)]
+    parts = [part for part in parts if all(split.has_both_labels(rows, settings.label) for rows in part)]
     found = []
     for combination in itertools.product(*values.values()):
         candidate = replace(settings, **dict(zip(values, combination, strict=True)))
@@ -95,7 +91,7 @@ def search_settings(
         found.append((candidate, sum(areas) / len(areas) if areas else None))
     best = max(range(len(found)), key=lambda k: (found[k][1] is not None, found[k][1] or 0.0, -k))
     tested = None
-    if _has_both_labels(train, settings.label):
+    if split.has_both_labels(train, settings.label):
         model = forest.fit_weighted(train, found[best][0])
         forest.save_model(model, model_path)
         tested = _auc(forest.score(forest.load_model(model_path), test)).first()[0]
@@ -124,7 +120,7 @@ def backtest_weeks(examples: DataFrame, games: DataFrame, folder: str, settings:
     for season, week in order[1:]:
         now = F.struct(F.lit(season).alias("season"), F.lit(week).alias("week"))
         fitted, scored = rows.where(place < now), rows.where(place == now)
-        if _has_both_labels(fitted, label):
+        if split.has_both_labels(fitted, label):
             path = f"{folder}/models/season={season}/week={week}"
             forest.save_model(forest.fit_weighted(fitted, settings), path)
             scored = forest.score(forest.load_model(path), scored)
@@ -148,3 +144,23 @@ def backtest_weeks(examples: DataFrame, games: DataFrame, folder: str, settings:
     area = _auc(scored.where("probability is not null"), tuple(keys))
     joined = totals.join(area, keys, "left").join(picks, keys)
     return joined.select(*keys, "train_rows", "test_rows", "positives", "roc_auc", "plays", "top_pick_hits", "hit_rate")
+
+
+def compare_feature_sets(sides: DataFrame, feature_sets: dict[str, tuple[str, ...]], settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Train one forest per set of numeric features on the same rows, and test each on the same plays.
+
+    ``sides`` comes from ``with_sides`` with the play key and holds the features of every set, of
+    which none is null (see ``encoding.mark_missing``). Returns one row per set: ``feature_set,
+    train_rows, test_rows, positives, roc_auc``, the area null when either side lacks a label.
+    """
+    sides = sides.checkpoint()
+    train, test = (sides.where(F.col("split") == side) for side in ("train", "test"))
+    positive = F.count_if((F.col("split") == "test") & (F.col(settings.label) == 1))
+    counts = sides.agg(F.count_if(F.col("split") == "train"), F.count_if(F.col("split") == "test"), positive).first()
+    usable = split.has_both_labels(train, settings.label)
+    rows = []
+    for name, numeric in feature_sets.items():
+        chosen = replace(settings, numeric_features=numeric)
+        area = _auc(forest.score(forest.fit_weighted(train, chosen), test)).first() if usable else None
+        rows.append((name, *counts, area[0] if area else None))
+    return sides.sparkSession.createDataFrame(rows, "feature_set string, train_rows long, test_rows long, positives long, roc_auc double")

@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.modeling import encoding, forest, split, workflow
+from huddle.modeling import calibration, encoding, forest, split, workflow
 from huddle.operators import features as feat
-from huddle.operators import metrics
+from huddle.operators import formation, metrics, tendencies
 from huddle.plans.features import PRESNAP_CTES
 from huddle.session import new_work_dir
-from huddle.settings import FEATURE_KEY, ForestSettings
+from huddle.settings import FEATURE_KEY, FORMATION_MEASURES, HISTORY_MEASURES, PLAY_DATE_KEY, PLAY_KEY, ForestSettings
 from huddle.sources import load_tables, union_by_name
 from huddle.sources.files import table_path
 
@@ -216,6 +216,41 @@ def backtest_weekly_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.backtest_weeks(labelled_examples(spark, data_dir), games, new_work_dir(spark, "backtest_weekly_models"), SETTINGS)
 
 
+def compare_feature_sets(spark: SparkSession, data_dir: str, settings: ForestSettings = SETTINGS) -> DataFrame:
+    """Whether the offense's formation and the player's earlier games help to predict who gets the ball.
+
+    Three forests learn from the same plays: from the player's own features, from these and the
+    formation's measures, and from all of these and the player's history.
+    """
+    t, labelled = load_tables(spark, data_dir), labelled_examples(spark, data_dir)
+    relative = formation.relative_positions(t.tracking, t.plays, t.players).drop("position")
+    arranged = formation.arrangement(t.tracking, t.plays, t.players, t.player_play).select(*PLAY_DATE_KEY, *FORMATION_MEASURES)
+    history = tendencies.player_usage_history(labelled, t.player_play, t.games).drop("label")
+    rows = labelled.join(relative, list(FEATURE_KEY), "left").join(arranged, list(PLAY_DATE_KEY), "left").join(history, list(FEATURE_KEY), "left")
+    rows, placed = encoding.mark_missing(rows, ("x_relative", "y_relative", *FORMATION_MEASURES))
+    rows, used = encoding.mark_missing(rows, HISTORY_MEASURES)
+    own = settings.numeric_features
+    sets = {"player": own, "formation": own + placed, "history": own + placed + used}
+    return workflow.compare_feature_sets(workflow.with_sides(rows, settings, PLAY_KEY), sets, settings)
+
+
+def calibrate_ball_getter_probabilities(spark: SparkSession, data_dir: str, model_path: str | None = None, settings: ForestSettings = SETTINGS) -> DataFrame:
+    """Score all examples with probabilities that match how often players get the ball.
+
+    The forest and its calibration are saved to ``model_path`` (a fresh folder by default) and read
+    back for scoring. Both probabilities are null when the training rows lack a label.
+    """
+    sides = examples_with_sides(spark, data_dir, settings)
+    train = sides.where(F.col("split") == "train")
+    columns = [*FEATURE_KEY, "split", "probability", "calibrated", "label"]
+    if not split.has_both_labels(train, settings.label):
+        unknown = F.lit(None).cast("double")
+        return sides.withColumns({"probability": unknown, "calibrated": unknown}).select(*columns)
+    path = model_path or f"{new_work_dir(spark, 'calibrated_forest')}/model"
+    calibration.save_calibrated(calibration.fit_calibrated(train, settings, fitted_forest(spark, data_dir, settings)), path)
+    return calibration.score_calibrated(calibration.load_calibrated(path), sides).select(*columns)
+
+
 # Reference SQL (DuckDB dialect) for the model inputs that SQL can state.
 
 CLASS_BALANCE_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-JOB_MODULES = ("features", "formation", "reports", "quality", "evaluation", "model", "streams")
+JOB_MODULES = ("features", "formation", "reports", "quality", "evaluation", "model", "movement", "streams")
 
 
 def reference_sql() -> dict[str, str]:

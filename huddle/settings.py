@@ -38,6 +38,18 @@ NUMERIC_FEATURES = (
 # Categorical model inputs, one-hot encoded after the numerics, in this order.
 CATEGORICAL_FEATURES = ("offense_formation", "receiver_alignment", "position")
 
+# Numbers about the whole offense before the snap, and about the player's earlier games.
+FORMATION_MEASURES = (
+    "num_wr_left",
+    "num_wr_right",
+    "rb_avg_depth",
+    "num_players_in_motion",
+    "offense_horizontal_spread",
+    "team_total_distance",
+    "te_position_relative_to_ol",
+)
+HISTORY_MEASURES = ("prior_plays", "prior_got_ball", "prior_rate")
+
 # Keys of the per-play-date and per-player-play-date tables.
 PLAY_KEY = ("game_id", "play_id")
 PLAY_DATE_KEY = ("game_id", "play_id", "play_date")
