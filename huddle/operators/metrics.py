@@ -163,10 +163,12 @@ def binned_roc_auc(df: DataFrame, score: str = "score", label: str = "label", bi
     """Approximate ROC AUC after grouping scores into at most ``bins`` bins.
 
     Bins hold about equally many rows, with edges at approximate quantiles of
-    the scores; each bin then acts as one tied score. Rows are aggregated once,
+    the scores; each bin then acts as one tied score. Rows are computed once,
     and only the bins are ordered.
     """
     scored = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).select(F.col(score).alias("score"), F.col(label).alias("label"))
+    # Read twice: for the edges, and for the counts.
+    scored = scored.checkpoint()
     binned = Bucketizer(splits=_bucket_edges(scored, bins), inputCol="score", outputCol="bin", handleInvalid="keep").transform(scored)
     is_pos = F.col("label") == 1.0
     per_bin = binned.groupBy("bin").agg(count_where(is_pos).alias("pos"), count_where(~is_pos).alias("neg"))

@@ -17,7 +17,7 @@ from huddle.plans.formation import BUILD_FORMATION_SUMMARY_SQL
 from huddle.plans.quality import DEDUPE_TRACKING_SQL, QUARANTINE_TRACKING_ROWS_SQL
 from huddle.session import new_work_dir
 from huddle.sources import load_tables
-from huddle.streaming import jobs
+from huddle.streaming import gaps, jobs
 
 
 def _source(data_dir: str) -> str:
@@ -84,6 +84,14 @@ def stream_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.quarantine_rows(spark, _source(data_dir), root, tables).quarantined()
 
 
+def stream_frame_gaps(spark: SparkSession, data_dir: str, quiet_seconds: float = 2) -> DataFrame:
+    """Stretches of frames that are missing or unusable for a player or the ball."""
+    root = new_work_dir(spark, "stream_frame_gaps")
+    query, reports = gaps.start_gap_reports(spark, _source(data_dir), root, quiet_seconds, every="1 second")
+    gaps.stop_when_quiet(query, quiet_seconds)
+    return reports.current()
+
+
 # Reference SQL (DuckDB dialect): a stream's final table equals the batch result.
 
 FRAME_COUNTS_PER_MINUTE_SQL = """
@@ -99,7 +107,31 @@ WHERE club IS NOT NULL AND club <> 'football' AND player_id IS NOT NULL
 GROUP BY 1, 2
 """
 
+FRAME_GAPS_SQL = """
+WITH plays_seen AS (SELECT game_id, play_id, min(frame_id) AS low, max(frame_id) AS high FROM tracking GROUP BY ALL),
+objects AS (
+  SELECT DISTINCT game_id, play_id, player_id FROM tracking WHERE player_id IS NOT NULL OR display_name = 'football'
+),
+good AS (
+  SELECT DISTINCT game_id, play_id, player_id, frame_id FROM tracking
+  WHERE (player_id IS NOT NULL OR display_name = 'football')
+    AND time IS NOT NULL AND club IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+),
+wanted AS (SELECT game_id, play_id, player_id, unnest(range(low, high + 1))::INTEGER AS frame_id FROM objects JOIN plays_seen USING (game_id, play_id)),
+missing AS (
+  SELECT w.* FROM wanted w LEFT JOIN good g
+    ON g.game_id = w.game_id AND g.play_id = w.play_id AND g.player_id IS NOT DISTINCT FROM w.player_id AND g.frame_id = w.frame_id
+  WHERE g.frame_id IS NULL
+),
+runs AS (
+  SELECT *, frame_id - row_number() OVER (PARTITION BY game_id, play_id, player_id ORDER BY frame_id) AS run FROM missing
+)
+SELECT game_id, play_id, player_id, min(frame_id) AS first_missing, max(frame_id) AS last_missing, count(*)::INTEGER AS frames
+FROM runs GROUP BY game_id, play_id, player_id, run
+"""
+
 REFERENCE_SQL = {
+    "stream_frame_gaps": FRAME_GAPS_SQL,
     "stream_snap_frames": SNAP_FRAMES_SQL,
     "stream_player_features": BUILD_PLAYER_FEATURES_SQL,
     "stream_labelled_features": BUILD_LABELLED_FEATURES_SQL,

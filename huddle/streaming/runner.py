@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +36,17 @@ def tracking_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     return reader.parquet(stream_path(path))
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk, not on the heap."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+
+
 def run_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
@@ -54,14 +66,9 @@ def run_batches(
     """
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "30 seconds")
-    # Aggregates without a watermark keep every key: on disk, not on the heap.
-    session = stream.sparkSession
-    before = session.conf.get(STATE_STORE, None)
-    session.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
+    # Aggregates without a watermark keep every key.
+    with rocksdb_state(stream.sparkSession):
         query = writer.start()
-    finally:
-        session.conf.set(STATE_STORE, before) if before else session.conf.unset(STATE_STORE)
     if available_now:
         query.awaitTermination()
     return query
