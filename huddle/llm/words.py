@@ -99,12 +99,14 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool
     return mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, len(data) + 1)[start])
 
 
-def spans(piece: TextSlice, separator: np.ndarray = WHITESPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and end of each run of bytes that are not separators."""
+def spans(piece: TextSlice, separator: np.ndarray = WHITESPACE, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of each run of bytes that are not separators; runs also end at ``cuts``."""
     inside = np.zeros(len(piece.data) + 2, bool)
     inside[1:-1] = ~separator[piece.data]
     edge = np.zeros(len(piece.data) + 1, bool)
     edge[piece.offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     return np.searchsorted(piece.offsets, start, "right") - 1, start, end

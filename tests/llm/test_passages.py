@@ -1,7 +1,12 @@
 import random
 import re
+import time
+
+import numpy as np
+import pyarrow as pa
 
 from huddle.llm import benchmark_leaks, line_windows
+from huddle.llm.words import text_slices
 from tests.llm.corpora import WORDS, sentence, texts
 
 
@@ -89,3 +94,56 @@ def test_passages_with_replaced_words_are_found(spark):
         assert len(found) == len(expected) and all(row["n_equal"] >= 12 for row in found)
     kept = benchmark_leaks.drop_leaks(texts(spark, rows), benchmark)
     assert {row["doc_id"] for row in kept.collect()} == {i for i, _ in rows} - {i for i, _ in expected}
+
+
+def scan(docs, items):
+    """Every diagonal of every text and item, judged by the same rule."""
+    found = {}
+    for i, text in docs:
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        for k, item in items:
+            item = re.findall(r"[a-z0-9]+", item.lower())
+            if len(item) < 12:
+                if len(item) >= 4 and any(words[at : at + len(item)] == item for at in range(len(words))):
+                    found[i, k] = len(item)
+                continue
+            for first in range(1 - len(item), len(words)):
+                low, high = max(0, -first), min(len(item), len(words) - first)
+                same = np.array([words[first + at] == item[at] for at in range(low, high)])
+                if same.any():
+                    _, length, equal = benchmark_leaks.best_overlap(same)
+                    if equal >= 12 and equal >= 0.75 * length:
+                        found[i, k] = max(equal, found.get((i, k), 0))
+    return found
+
+
+def test_leaks_equal_a_scan_of_all_diagonals(spark):
+    """Short and repetitive items too; planted passages have at most one replaced word in five."""
+    rng = random.Random(11)
+    vocabulary = [a + b for a in WORDS for b in WORDS]
+    items = [(k, sentence(rng, 4 + k, vocabulary)) for k in range(20)]
+    items += [(30, "again " * 30), (31, "up and down " * 9), (32, "one two three"), (33, sentence(rng, 9, vocabulary) + " now and then" * 8)]
+    rows = []
+    for i in range(90):
+        words = rng.choice(items)[1].split()
+        start = rng.randint(0, len(words) // 3)
+        words = [("other" if i % 3 == 0 and k % 5 == 4 else word) for k, word in enumerate(words[start:])]
+        rows.append((i, f"{sentence(rng, rng.randint(0, 20), vocabulary)} {' '.join(words)}. {sentence(rng, rng.randint(0, 9), vocabulary)}"))
+    rows += [(100, "again and " * 20), (101, "again " * 17), (102, "down up and " * 30)]
+    found = benchmark_leaks.find_leaks(texts(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(row["doc_id"], row["item_id"]): row["n_equal"] for row in found} == scan(rows, items)
+
+
+def test_items_without_spaces_are_found(spark):
+    items = [(1, "日本で一番高い山の名前は何ですか。"), (2, "ประเทศไทยมีกี่จังหวัด"), (3, "Which is it")]
+    rows = [(1, "問題:「日本で一番高い山の名前は何ですか」と聞いた。"), (2, "ถามว่า ประเทศไทยมีกี่จังหวัด ครับ"), (3, "日本で二番目に長い川を知っていますか。"), (4, "which is it")]
+    found = benchmark_leaks.find_leaks(texts(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {(1, 1), (2, 2)}
+
+
+def test_repetitive_text_takes_little_time():
+    index = benchmark_leaks.index_items(pa.array([1]), pa.array(["word " * 100]))
+    (piece,) = text_slices(pa.array(["word " * 20_000]))
+    started = time.process_time()
+    assert benchmark_leaks.leaks_of(benchmark_leaks.leak_words(piece), index)[0, 0][1:] == (100, 100)
+    assert time.process_time() - started < 1
