@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.tables import documents, without
+from huddle.llm.tables import documents, plain_ids, separate_texts, without
 from huddle.operators.joins import bounded_broadcast
 
 
@@ -24,7 +24,7 @@ def exact_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.m
     texts that merely share a hash stay apart. Grouping collapses copies before
     the shuffle, so a text that a third of all rows hold is no hot key.
 
-    Rows that repeat an id get the same decision. A row without an id stays
+    Each row is judged by its own text, also where an id has several. A row without an id stays
     only if none of its copies has one. Other columns are ignored.
     """
     text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"[\x20\x09-\x0D]+", " ")
@@ -49,7 +49,8 @@ def exact_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.m
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each text, the one with the smallest id."""
-    return without(docs, exact_copies(docs).where("not kept"))
+    docs = separate_texts(docs)
+    return plain_ids(without(docs, exact_copies(docs).where("not kept")), "doc_id")
 
 
 def corpus_copies(spark: SparkSession, data_dir: str) -> DataFrame:

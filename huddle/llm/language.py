@@ -20,8 +20,10 @@ from huddle.llm.tables import documents, held_out
 from huddle.llm.words import LOWER, TextSlice, text_slices
 from huddle.operators.joins import bounded_broadcast
 
-# Sample documents per language, and characters taken from the middle of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 120, 300
+# Text that a language's automaton is built from, in bytes, and documents that it is chosen from.
+SAMPLE_BYTES, SAMPLE_DOCUMENTS = 36_000, 400
+# The automata of all languages together; with many languages each gets a shorter sample.
+TABLE_BYTES = 128_000_000
 FOLD, FOLDS = 2, 4
 UNKNOWN = "und"
 # Texts are parsed in stretches of so many bytes, all stretches side by side.
@@ -82,32 +84,54 @@ def squeezed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return letters[keep], kept[offsets]
 
 
-def fit_languages(examples: DataFrame) -> LanguageModel:
+def choose_texts(texts: list[np.ndarray], room: int) -> np.ndarray:
+    """Whole texts in the given order, each as long as the rest of ``room`` allows; the shortest if none fits."""
+    chosen, left = [], room
+    for text in texts:
+        if len(text) <= left:
+            chosen.append(text)
+            left -= len(text)
+    return np.concatenate(chosen or [min(texts, key=len)])
+
+
+def fit_languages(examples: DataFrame, sample_bytes: int = SAMPLE_BYTES, sample_documents: int = SAMPLE_DOCUMENTS, table_bytes: int = TABLE_BYTES) -> LanguageModel:
     """Fit automata to ``examples`` of ``doc_id``, ``text`` and a non-null ``lang``.
 
-    Per language about ``SAMPLE_DOCUMENTS`` random documents give
-    ``SAMPLE_CHARACTERS`` each, so the model has the same size at any corpus
-    size. Without examples no language is known.
+    Per language at most ``sample_documents`` random documents are looked at, of those that are no
+    longer than a tenth of ``sample_bytes`` if there are enough. Whole texts are taken until they
+    fill ``sample_bytes``. All automata together take about ``table_bytes`` at most, whatever the
+    corpus and however many languages it has. Without examples no language is known.
     """
-    counts = examples.groupBy("lang").agg(F.count("*").alias("total"))
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    begin = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_CHARACTERS) / 2) + 1).cast("int")
+    short = F.octet_length("text") * 10 <= sample_bytes
+    counts = examples.groupBy("lang").agg(F.count_if(short).alias("short"), F.count("*").alias("total"))
+    # Few short texts: long ones are looked at too.
+    enough = F.col("short") >= F.least(F.lit(sample_documents), F.ceil(F.col("total") / 10))
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
+    pool = F.when(enough, F.col("short")).otherwise(F.col("total"))
     sample = (
         examples.join(bounded_broadcast(counts), "lang")
-        .where(lot * F.col("total") <= 2_000_000 * SAMPLE_DOCUMENTS)
-        .select("lang", lot.alias("lot"), F.col("text").substr(begin, F.lit(SAMPLE_CHARACTERS)).alias("text"))
-        .withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy("lot", "text")))
-        .where(F.col("place") <= SAMPLE_DOCUMENTS)
+        .where(short | ~enough)
+        .where(lot * pool <= 2_000_000 * sample_documents)
+        .select("lang", lot.alias("lot"), "text")
+        .withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy("lot", F.octet_length("text"), "text")))
+        .where(F.col("place") <= sample_documents)
+        # Shortened by the driver's budget for texts before they are sent.
+        .withColumn("filled", F.sum(F.octet_length("text")).over(W.partitionBy("lang").orderBy("place")))
+        .where((F.col("filled") <= 2 * sample_bytes) | (F.col("place") == 1))
+        .select("lang", "place", "text")
         .toPandas()
         .sort_values(["lang", "place"])
     )
-    texts = {}
+    found = {}
     for name, rows in sample.groupby("lang"):
-        data = np.frombuffer((" " + " ".join(rows["text"]) + " ").encode(), np.uint8)
-        texts[name] = squeezed(data, np.array([0, len(data)]))[0]
-    used = np.unique(np.concatenate([np.zeros(0, np.uint8), *texts.values()]))
+        pieces = [np.frombuffer(f" {text} ".encode(), np.uint8) for text in rows["text"]]
+        found[name] = [squeezed(data, np.array([0, len(data)]))[0] for data in pieces]
+    used = np.unique(np.concatenate([np.zeros(0, np.uint8), *(text for texts in found.values() for text in texts)]))
     codes = np.zeros(256, np.int32)
     codes[used] = np.arange(1, len(used) + 1)
+    # An automaton has at most two states a byte, and a state one number for each byte value in use.
+    room = min(sample_bytes, table_bytes // (8 * (len(used) + 1) * max(len(found), 1)))
+    texts = {name: choose_texts(pieces, room) for name, pieces in found.items()}
     automata = [suffix_automaton(codes[text].tolist()) for text in texts.values()]
     roots = np.cumsum([1, *map(len, automata)])
     table = np.zeros((roots[-1], len(used) + 1), np.int32)

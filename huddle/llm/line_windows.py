@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from huddle.llm.tables import documents
+from huddle.llm.tables import documents, plain_ids, separate_texts
 from huddle.llm.words import TextSlice, combine, hash_spans, mix, spans, text_slices
 from huddle.operators.joins import DEFAULT_BROADCAST_ROWS
 
@@ -71,17 +71,17 @@ def lines(piece: TextSlice) -> Lines:
     return Lines(row[last], start[first], end[last], last - first + 1, closed[last])
 
 
-def passages(runs: list[dict], words: np.ndarray, closed: np.ndarray) -> np.ndarray:
+def passages(runs: list[dict], words: np.ndarray, closed: np.ndarray, least_lines: int = WINDOW, least_words: int = PASSAGE_WORDS) -> np.ndarray:
     """Which lines of a text lie in a repeated passage, from the runs of its repeated windows.
 
-    A run counts if it holds three whole sentences or written lines, or
-    ``PASSAGE_WORDS`` words: a few short pieces of a sentence may well be equal by chance.
+    A run counts if it holds ``least_lines`` whole sentences or written lines, or
+    ``least_words`` words: a few short pieces of a sentence may well be equal by chance.
     """
     covered = np.zeros(len(words), bool)
     for run in runs:
         first, last = run["low"], run["high"] + WINDOW
         whole = closed[first:last].sum() - (not closed[max(first - 1, 0) : first].all())
-        if whole >= WINDOW or words[first:last].sum() >= PASSAGE_WORDS:
+        if whole >= least_lines or words[first:last].sum() >= least_words:
             covered[first:last] = True
     return covered
 
@@ -99,35 +99,39 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key_a", "key_b"])
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, total, removed = [], [], []
-        windows = batch.column("windows")
-        for piece in text_slices(batch.column("text")):
-            found = lines(piece)
-            bounds = np.searchsorted(found.row, np.arange(piece.rows + 1))
-            for i in range(piece.rows):
-                first, last = piece.offsets[i], piece.offsets[i + 1]
-                own = slice(bounds[i], bounds[i + 1])
-                data, ends = piece.data[first:last], found.end[own] - first
-                covered = passages(windows[piece.first + i].as_py() or [], found.words[own], found.closed[own])
-                if covered.any():
-                    # White space goes with the line after it, so that the lines that stay remain apart.
-                    edges = np.concatenate([[0], ends[:-1], [len(data)]])
-                    data = data[np.repeat(~covered, np.diff(edges))]
-                texts.append(data.tobytes().decode())
-                total.append(len(ends))
-                removed.append(int(covered.sum()))
-        columns = [pa.array(texts, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "text", "n_lines", "n_removed"])
-
-
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def _remove(least_lines: int, least_words: int):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, total, removed = [], [], []
+            windows = batch.column("windows")
+            for piece in text_slices(batch.column("text")):
+                found = lines(piece)
+                bounds = np.searchsorted(found.row, np.arange(piece.rows + 1))
+                for i in range(piece.rows):
+                    first, last = piece.offsets[i], piece.offsets[i + 1]
+                    own = slice(bounds[i], bounds[i + 1])
+                    data, ends = piece.data[first:last], found.end[own] - first
+                    covered = passages(windows[piece.first + i].as_py() or [], found.words[own], found.closed[own], least_lines, least_words)
+                    if covered.any():
+                        # White space goes with the line after it, so that the lines that stay remain apart.
+                        edges = np.concatenate([[0], ends[:-1], [len(data)]])
+                        data = data[np.repeat(~covered, np.diff(edges))]
+                    texts.append(data.tobytes().decode())
+                    total.append(len(ends))
+                    removed.append(int(covered.sum()))
+            columns = [pa.array(texts, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "text", "n_lines", "n_removed"])
+
+    return remove
+
+
+def remove_repeated_lines(docs: DataFrame, least_lines: int = WINDOW, least_words: int = PASSAGE_WORDS) -> DataFrame:
     """Texts without the lines of three-line windows that stood earlier in the corpus.
 
     The corpus is ordered by ``doc_id`` and line. Of equal windows the first
     stays; the lines that later ones cover, taken together, are removed if they
-    hold three whole sentences or written lines, or ``PASSAGE_WORDS`` words. So
+    hold ``least_lines`` whole sentences or written lines, or ``least_words`` words; with
+    ``least_words=0`` every repeated window goes. With the defaults,
     of every stretch of more than ``UNSEEN_WORDS`` words that stood earlier, at
     most ``LINE_WORDS`` words stay at either end. A line is only removed where
     an equal one stands earlier, so every distinct line of the corpus stays at
@@ -139,7 +143,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     that repeat both an id and a text count as one document and keep their
     lines; rows without an id are left alone. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = separate_texts(docs.select("doc_id", "text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     windows = docs.where("doc_id is not null").mapInArrow(_windows, f"doc_id {kind}, line long, key_a long, key_b long")
     place = F.struct("doc_id", "line")
@@ -150,7 +154,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     runs = later.withColumn("run", run).groupBy("doc_id", "run").agg(F.min("line").alias("low"), F.max("line").alias("high")).checkpoint()
     covered = runs.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("windows"))
     covered = F.broadcast(covered) if runs.count() <= DEFAULT_BROADCAST_ROWS else covered
-    return docs.join(covered, "doc_id", "left").mapInArrow(_remove, f"doc_id {kind}, text string, n_lines long, n_removed long")
+    found = docs.join(covered, "doc_id", "left").mapInArrow(_remove(least_lines, least_words), f"doc_id {kind}, text string, n_lines long, n_removed long")
+    return plain_ids(found, "doc_id")
 
 
 def corpus_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

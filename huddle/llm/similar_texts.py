@@ -25,7 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from huddle.llm.components import components
-from huddle.llm.tables import documents, without
+from huddle.llm.tables import documents, plain_ids, separate_texts, without
 from huddle.llm.words import TextSlice, hashed_words, mix, shingles, text_slices
 from huddle.operators.joins import bounded_broadcast
 
@@ -205,7 +205,7 @@ def link_texts(docs: DataFrame, percent: int = SIMILARITY, searched: int = SEARC
     blocks = F.ceil(F.col("total") * 2 / searched)
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block"))
-    meetings = F.transform(others, lambda o: F.concat_ws("-", "component", F.least(o, F.col("block")), F.greatest(o, F.col("block"))))
+    meetings = F.transform(others, lambda o: F.concat_ws("-", F.col("component").cast("string"), F.least(o, F.col("block")), F.greatest(o, F.col("block"))))
     dealt = (
         groups.join(sizes, "component")
         .withColumn("blocks", F.when(F.col("total") <= searched, 1).otherwise(blocks).cast("long"))
@@ -225,10 +225,13 @@ def similar_texts(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     text of fewer than five words is one shingle. Returns one row per input
     row: ``doc_id, n_shingles, component_id``, the smallest id that links lead
     to. A null, empty or blank text links with nothing. Rows that repeat an id
-    are one document; a row without an id never gives its group a name. Other
+    and its text are one document, and those of an id with other texts further ones; a row without an id never gives its group a name. Other
     columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    return plain_ids(_grouped(separate_texts(docs.select("doc_id", "text")), percent), "doc_id", "component_id")
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     keys = docs.mapInArrow(_set_keys, f"doc_id {kind}, n_shingles long, key_a long, key_b long").checkpoint()
     alike = ["n_shingles", "key_a", "key_b"]
@@ -243,7 +246,8 @@ def similar_texts(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
 
 def drop_similar(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of similar texts, the one with the smallest id."""
-    return without(docs, similar_texts(docs, percent).where("doc_id != component_id"))
+    docs = separate_texts(docs)
+    return plain_ids(without(docs, _grouped(docs.select("doc_id", "text"), percent).where("doc_id != component_id")), "doc_id")
 
 
 def corpus_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

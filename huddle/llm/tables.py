@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from huddle.operators.joins import bounded_broadcast
 
@@ -31,3 +32,24 @@ def held_out(doc_id, fold: int, folds: int):
 def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` less the rows whose ``key`` is in ``dropped``; rows with a null key stay."""
     return docs.join(bounded_broadcast(dropped.select(key).distinct(), materialize=True), key, "left_anti").select(docs.columns)
+
+
+def separate_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id of its own for every text, where some ``doc_id`` stands for several texts.
+
+    Such ids become a pair of the id and a hash of the text, which sorts like the id; ``plain_ids``
+    turns them back. Otherwise ``docs`` is returned as it is, after one pass over the texts' hashes.
+    """
+    text = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+    if texts.where("low != high").isEmpty():
+        return docs
+    known = F.col("doc_id").isNotNull()
+    # Both parts may be null as far as Spark knows, as they may in what tasks return.
+    return docs.withColumn("doc_id", F.when(known, F.struct(F.col("doc_id").alias("id"), F.when(known, text).alias("text"))))
+
+
+def plain_ids(found: DataFrame, *columns: str) -> DataFrame:
+    """``found`` with the ids that ``separate_texts`` changed as they were."""
+    changed = [name for name in columns if isinstance(found.schema[name].dataType, StructType)]
+    return found.withColumns({name: F.col(name)["id"] for name in changed})

@@ -95,18 +95,39 @@ def test_languages_are_told_apart(languages):
     assert np.mean([row["lang_pred"] == row["truth"] for row in found]) > 0.97
 
 
-def test_phrases_are_greedy_longest_matches(languages):
-    model = language.fit_languages(languages)
-    text = "kati moru scheiner éeau zz ka"
-    (piece,) = text_slices(pa.array([text]))
-    codes = [int(model.codes[b]) for b in text.encode()]
-    for name, root, count in zip(model.names, model.roots, language.phrases(piece, model)[0], strict=True):
-        state, needed = root, 1
-        for code in codes:
-            following = model.table[state, code]
-            needed += following == 0
-            state = following or model.table[root, code] or root
-        assert needed == count, name
+def longest_phrases(text: str, sample: str) -> int:
+    """Phrases that ``text`` needs when each is the longest that stands in ``sample``."""
+    needed, start = 1, 0
+    for end in range(1, len(text) + 1):
+        if text[start:end] not in sample:
+            # A letter that the sample lacks is a phrase by itself.
+            needed, start = needed + 1, end - 1 if text[end - 1] in sample else end
+    return needed
+
+
+def test_phrases_are_greedy_longest_matches_in_the_sample(spark):
+    samples = {"aa": "kati moru tika ruka mo", "bb": "schein ungein erein sch"}
+    examples = spark.createDataFrame([(i, text, name) for i, (name, text) in enumerate(samples.items())], "doc_id long, text string, lang string")
+    model = language.fit_languages(examples)
+    assert model.names == list(samples)
+    texts = ["kati moru scheiner eau zz ka", "mo", "", "q", "tikamoruka schungein kati tika", "ruka mo ruka mo"]
+    (piece,) = text_slices(pa.array(texts))
+    for text, counts in zip(texts, language.phrases(piece, model), strict=True):
+        expected = [longest_phrases(text, f"{sample} ") if text else 0 for sample in samples.values()]
+        assert counts.tolist() == expected, text
+
+
+def test_automata_stay_within_their_bounds(spark):
+    rng = random.Random(12)
+    rows = [(i, sentence(rng, rng.randint(5, 60), [str(i % 50) + word for word in WORDS]), f"l{i % 50}") for i in range(1000)]
+    rows += [(2000 + i, "long " * 5000, "l0") for i in range(3)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(examples, table_bytes=2_000_000)
+    assert len(model.names) == 50 and model.table.nbytes <= 2_000_000
+    # Texts longer than the budget are only used where there is nothing else.
+    assert len(language.fit_languages(examples.where("doc_id >= 2000"), sample_bytes=1000).names) == 1
+    assert language.choose_texts([np.arange(5), np.arange(3), np.arange(4)], 8).tolist() == [0, 1, 2, 3, 4, 0, 1, 2]
+
 
 
 def test_texts_without_letters_have_no_language(spark, languages):

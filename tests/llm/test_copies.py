@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from huddle.llm import exact_copies, similar_texts
+from huddle.llm import exact_copies, line_windows, similar_texts
 from huddle.llm.components import components
 from tests.llm.corpora import WORDS, sentence, texts
 
@@ -91,3 +91,22 @@ def test_components_of_chains_stars_and_loops(spark):
     found = {row["node"]: row["component"] for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 10 for i in range(10, 41)} | {45: 45, 47: 45, 50: 45} | {i: 60 for i in range(60, 90)}
     assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_an_id_with_two_texts_loses_neither(spark):
+    """Each text of the id is compared by itself: the copied one goes, the other stays."""
+    rng = random.Random(21)
+    vocabulary = [a + b for a in WORDS for b in WORDS]
+    unique, copied, near = (" ".join(sentence(rng, 12, vocabulary) + "." for _ in range(6)) for _ in range(3))
+    altered = near.replace(near.split()[40], "other")
+    rows = [(1, copied), (2, near), (5, unique), (5, copied), (5, unique), (6, unique + " " + unique), (7, altered), (7, sentence(rng, 60, vocabulary))]
+    docs = texts(spark, rows)
+    left = sorted((row["doc_id"], row["text"]) for row in exact_copies.drop_exact_copies(docs).collect())
+    assert left == sorted(row for row in rows if row != (5, copied))
+    groups = {(row["doc_id"], row["n_shingles"], row["component_id"]) for row in similar_texts.similar_texts(docs).collect()}
+    assert {(i, component) for i, _, component in groups} == {(1, 1), (2, 2), (5, 1), (5, 5), (6, 5), (7, 2), (7, 7)}
+    kept = similar_texts.drop_similar(docs)
+    assert kept.columns == docs.columns
+    assert sorted((row["doc_id"], row["text"]) for row in kept.collect()) == sorted([rows[0], rows[1], rows[2], rows[4], rows[7]])
+    found = sorted((row["doc_id"], row["text"]) for row in line_windows.remove_repeated_lines(docs).collect())
+    assert [text for i, text in found if i == 5] == ["", unique, unique]
