@@ -6,8 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import quality
+from huddle.operators import quality, repair
 from huddle.plans.features import SNAPS_CTE
+from huddle.session import new_work_dir
 from huddle.sources import load_tables
 from huddle.sources.sinks import write_table
 
@@ -72,6 +73,18 @@ def write_deduped_tracking(spark: SparkSession, data_dir: str, out_path: str) ->
     write_table(dedupe_tracking(spark, data_dir), out_path)
 
 
+def write_repaired_tracking(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write one row per player or ball and frame, with gaps filled."""
+    write_table(repair.repair_tracking_frames(load_tables(spark, data_dir).tracking), out_path)
+
+
+def repair_tracking_frames(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The repaired frame table, written to ``out_path`` (a fresh folder by default) and read back."""
+    path = out_path or f"{new_work_dir(spark, 'repair_tracking_frames')}/frames"
+    write_repaired_tracking(spark, data_dir, path)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB dialect), written from the raw tables.
 
 QUARANTINE_TRACKING_ROWS_SQL = """
@@ -173,6 +186,62 @@ GROUP BY 1, 2, 3
 
 DEDUPE_TRACKING_SQL = "SELECT DISTINCT * FROM tracking"
 
+
+def _line_sql(value: str, measure: str) -> str:
+    """``value`` of a known frame, or its place on the line between the neighbours that have one."""
+    start, end = f"{measure}_before.v{value}", f"{measure}_after.v{value}"
+    share = f"(p.frame_id - {measure}_before.f) / ({measure}_after.f - {measure}_before.f)"
+    return f"CASE WHEN {measure} IS NOT NULL THEN {start} ELSE {start} + ({end} - {start}) * {share} END"
+
+
+_MEASURES = ("place", "s", "a", "dis")
+_NEIGHBOURS = ",\n       ".join(
+    f"last_value(CASE WHEN {m} IS NOT NULL THEN {{'f': g.frame_id, 'v': {m}}} END IGNORE NULLS) OVER back AS {m}_before,\n"
+    f"       first_value(CASE WHEN {m} IS NOT NULL THEN {{'f': g.frame_id, 'v': {m}}} END IGNORE NULLS) OVER ahead AS {m}_after"
+    for m in _MEASURES
+)
+
+REPAIR_TRACKING_FRAMES_SQL = f"""
+WITH seen AS (SELECT * FROM tracking WHERE player_id IS NOT NULL OR display_name = 'football'),
+clubs AS (
+  SELECT game_id, play_id, player_id, club, count(DISTINCT frame_id) AS frames
+  FROM seen WHERE club IS NOT NULL GROUP BY 1, 2, 3, 4
+),
+usual AS (
+  SELECT game_id, play_id, player_id, first(club ORDER BY frames DESC, club) AS club FROM clubs GROUP BY 1, 2, 3
+),
+spans AS (
+  SELECT game_id, play_id, player_id, min(frame_id) AS low, max(frame_id) AS high FROM seen GROUP BY 1, 2, 3
+),
+grid AS (SELECT game_id, play_id, player_id, unnest(range(low, high + 1))::INTEGER AS frame_id FROM spans),
+settled AS (
+  SELECT game_id, play_id, player_id, frame_id,
+         max(CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN [x, y] END) AS place,
+         max(s) AS s, max(a) AS a, max(dis) AS dis, max(dir) AS dir
+  FROM seen GROUP BY 1, 2, 3, 4
+),
+moments AS (
+  SELECT game_id, play_id, frame_id, min(time) AS time, min(event) AS event FROM tracking GROUP BY 1, 2, 3
+),
+placed AS (
+  SELECT g.*, s.place, s.s, s.a, s.dis, s.dir,
+       {_NEIGHBOURS}
+  FROM grid g LEFT JOIN settled s
+    ON g.game_id = s.game_id AND g.play_id = s.play_id AND g.frame_id = s.frame_id AND g.player_id IS NOT DISTINCT FROM s.player_id
+  WINDOW back AS (PARTITION BY g.game_id, g.play_id, g.player_id ORDER BY g.frame_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         ahead AS (PARTITION BY g.game_id, g.play_id, g.player_id ORDER BY g.frame_id
+                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT p.game_id, p.play_id, p.player_id, p.frame_id, m.time, u.club, m.event,
+       {_line_sql("[1]", "place")} AS x, {_line_sql("[2]", "place")} AS y,
+       {_line_sql("", "s")} AS s, {_line_sql("", "a")} AS a, {_line_sql("", "dis")} AS dis, p.dir,
+       {" OR ".join(f"({m} IS NULL AND {m}_before IS NOT NULL AND {m}_after IS NOT NULL)" for m in _MEASURES)} AS repaired
+FROM placed p
+LEFT JOIN moments m ON p.game_id = m.game_id AND p.play_id = m.play_id AND p.frame_id = m.frame_id
+LEFT JOIN usual u ON p.game_id = u.game_id AND p.play_id = u.play_id AND p.player_id IS NOT DISTINCT FROM u.player_id
+"""
+
 REFERENCE_SQL = {
     "quarantine_tracking_rows": QUARANTINE_TRACKING_ROWS_SQL,
     "tracking_key_conflicts": TRACKING_KEY_CONFLICTS_SQL,
@@ -181,4 +250,5 @@ REFERENCE_SQL = {
     "midnight_split_plays": MIDNIGHT_SPLIT_PLAYS_SQL,
     "plays_without_snap": PLAYS_WITHOUT_SNAP_SQL,
     "dedupe_tracking": DEDUPE_TRACKING_SQL,
+    "repair_tracking_frames": REPAIR_TRACKING_FRAMES_SQL,
 }
