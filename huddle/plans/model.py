@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.modeling import calibration, encoding, forest, split, workflow
+from huddle.modeling import calibration, classifiers, encoding, forest, play_calls, refresh, split, workflow
 from huddle.operators import features as feat
 from huddle.operators import formation, metrics, tendencies
 from huddle.plans.features import PRESNAP_CTES
@@ -251,6 +251,26 @@ def calibrate_ball_getter_probabilities(spark: SparkSession, data_dir: str, mode
     return calibration.score_calibrated(calibration.load_calibrated(path), sides).select(*columns)
 
 
+def compare_classifiers(spark: SparkSession, data_dir: str, settings: ForestSettings = SETTINGS) -> DataFrame:
+    """The forest beside boosted trees, logistic regression and each position's rate, on the same unseen plays."""
+    return classifiers.compare_classifiers(workflow.with_sides(labelled_examples(spark, data_dir), settings, PLAY_KEY), settings)
+
+
+def predict_run_or_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each play is a pass, judged by the offense's arrangement before the snap."""
+    t = load_tables(spark, data_dir)
+    summary = formation.formation_summary(formation.arrangement(t.tracking, t.plays, t.players, t.player_play), t.plays)
+    return play_calls.predict_run_or_pass(play_calls.with_outcomes(summary, t.plays))
+
+
+def weekly_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, settings: ForestSettings = SETTINGS) -> DataFrame:
+    """Take in all weeks that ``folder`` (a fresh one by default) has not seen yet; report every week.
+
+    See ``modeling.refresh`` for what lies in the folder.
+    """
+    return refresh.refresh_weeks(load_tables(spark, data_dir), folder or new_work_dir(spark, "weekly_refresh"), settings)
+
+
 # Reference SQL (DuckDB dialect) for the model inputs that SQL can state.
 
 CLASS_BALANCE_SQL = f"""
