@@ -27,6 +27,9 @@ LINE_WORDS = UNSEEN_WORDS // (WINDOW + 1)
 # So many words of a stretch lie between these two line ends at least.
 PASSAGE_WORDS = UNSEEN_WORDS + 1 - 2 * LINE_WORDS
 
+# The most frequent windows, which every task knows, so that no task has to gather one of them.
+FREQUENT_WINDOWS = 10_000
+
 _LINE_BREAK = np.isin(np.arange(256), [0x0A, 0x0D])
 _SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
@@ -125,6 +128,21 @@ def _remove(least_lines: int, least_words: int):
     return remove
 
 
+def _later_windows(windows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``doc_id, line`` of every window that stood earlier.
+
+    Every task gets the first places of the ``FREQUENT_WINDOWS`` most frequent windows and decides
+    these itself, so that none of them gathers in one task; they pass the join for the others with a null key.
+    """
+    place, keys = F.struct("doc_id", "line"), ["key_a", "key_b"]
+    frequent = repeated.orderBy(F.desc("times"), *keys).limit(FREQUENT_WINDOWS).select(*keys, F.col("first").alias("known"))
+    told = windows.join(F.broadcast(frequent), keys, "left").where(F.col("known").isNull() | (place != F.col("known")))
+    rare, anywhere = F.col("known").isNull(), F.pmod(F.xxhash64("doc_id", "line"), F.lit(4096))
+    spread = told.select("doc_id", "line", F.when(rare, F.col("key_a")).alias("key_a"), F.when(rare, F.col("key_b")).otherwise(anywhere).alias("key_b"))
+    found = spread.join(repeated.select(*keys, "first"), keys, "left").where(F.col("key_a").isNull() | (place != F.col("first")))
+    return found.select("doc_id", "line").distinct()
+
+
 def remove_repeated_lines(docs: DataFrame, least_lines: int = WINDOW, least_words: int = PASSAGE_WORDS) -> DataFrame:
     """Texts without the lines of three-line windows that stood earlier in the corpus.
 
@@ -148,7 +166,7 @@ def remove_repeated_lines(docs: DataFrame, least_lines: int = WINDOW, least_word
     windows = docs.where("doc_id is not null").mapInArrow(_windows, f"doc_id {kind}, line long, key_a long, key_b long")
     place = F.struct("doc_id", "line")
     repeated = windows.groupBy("key_a", "key_b").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = windows.join(repeated, ["key_a", "key_b"]).where(place != F.col("first")).select("doc_id", "line").distinct()
+    later = _later_windows(windows, repeated)
     # Windows that follow each other are one run, so that a document that is all copied takes one row.
     run = F.col("line") - F.row_number().over(W.partitionBy("doc_id").orderBy("line"))
     runs = later.withColumn("run", run).groupBy("doc_id", "run").agg(F.min("line").alias("low"), F.max("line").alias("high")).checkpoint()
