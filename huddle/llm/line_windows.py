@@ -165,7 +165,7 @@ def remove_repeated_lines(docs: DataFrame, least_lines: int = WINDOW, least_word
     kind = docs.schema["doc_id"].dataType.simpleString()
     windows = docs.where("doc_id is not null").mapInArrow(_windows, f"doc_id {kind}, line long, key_a long, key_b long")
     place = F.struct("doc_id", "line")
-    repeated = windows.groupBy("key_a", "key_b").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    repeated = windows.groupBy("key_a", "key_b").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").checkpoint()
     later = _later_windows(windows, repeated)
     # Windows that follow each other are one run, so that a document that is all copied takes one row.
     run = F.col("line") - F.row_number().over(W.partitionBy("doc_id").orderBy("line"))
