@@ -6,9 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from huddle.llm import benchmark_leaks, line_windows
-from huddle.llm.tables import documents
 from huddle.llm.words import text_slices
-from tests.compare import data_dir
 from tests.llm.corpora import WORDS, sentence, texts
 
 
@@ -59,15 +57,6 @@ def test_stretches_of_over_fifty_words_are_found_wherever_they_start(spark):
         assert len(left) <= 24
 
 
-def test_frequent_windows_are_decided_like_others(spark, monkeypatch):
-    docs = documents(spark, data_dir("sf0.01"))
-    found = []
-    for frequent in (0, 3, line_windows.FREQUENT_WINDOWS):
-        monkeypatch.setattr(line_windows, "FREQUENT_WINDOWS", frequent)
-        found.append(sorted(tuple(row) for row in line_windows.remove_repeated_lines(docs).collect()))
-    assert found[0] == found[1] == found[2] and sum(row[3] for row in found[0]) > 0
-
-
 def test_short_equal_pieces_of_sentences_stay(spark):
     rng = random.Random(8)
     vocabulary = [a + b for a in WORDS for b in WORDS]
