@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.operators.joins import bounded_broadcast
+from huddle.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from huddle.operators.snap import DEFAULT_SPEC, play_keys, timed_frames
 from huddle.settings import PARTICIPATION_KEY, PLAY_DATE_KEY, PLAY_KEY, FeatureSpec
 
@@ -149,10 +149,43 @@ def plays_without_snap(tracking: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) ->
     return per_date.where(F.col("snaps") == 0).select(*PLAY_DATE_KEY, "rows", "has_variant")
 
 
-def dedupe_tracking(tracking: DataFrame) -> DataFrame:
+def _with_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+
+
+def _shared_hashes(hashes: DataFrame, max_broadcast_rows: int) -> DataFrame | None:
+    """``hashes`` marked for a broadcast, or None when they are too many for it."""
+    hashes = hashes.checkpoint()
+    return F.broadcast(hashes) if hashes.count() <= max_broadcast_rows else None
+
+
+def dedupe_tracking(tracking: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each distinct full tracking row once; nulls compare equal.
 
-    Copies of one row collapse in the map-side partial aggregate, so a row
-    repeated very many times never gathers in a single task.
+    Only hashes are shuffled for all rows. A row whose hash occurs once has no copy and stays where
+    it is; the few others are compared in full. Copies collapse before the shuffle, so a row repeated
+    very many times never gathers in a single task.
+    """
+    hashed = _with_hash(tracking)
+    repeated = hashed.groupBy("row_hash").agg(F.count("*").alias("rows")).where("rows > 1").select("row_hash")
+    repeated = _shared_hashes(repeated, max_broadcast_rows)
+    if repeated is None:
+        return tracking.distinct()
+    single = hashed.join(repeated, "row_hash", "left_anti").select(*tracking.columns)
+    return single.unionByName(hashed.join(repeated, "row_hash", "left_semi").select(*tracking.columns).distinct())
+
+
+def new_rows(rows: DataFrame, known: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The distinct ``rows`` that ``known`` lacks; both have the same columns, and nulls compare equal.
+
+    As in ``dedupe_tracking``, full rows are compared only where their hashes are equal.
     """
-    return tracking.distinct()
+    rows = dedupe_tracking(rows, max_broadcast_rows)
+    hashed, stored = _with_hash(rows), _with_hash(known)
+    shared = hashed.select("row_hash").join(stored.select("row_hash"), "row_hash", "left_semi").distinct()
+    shared = _shared_hashes(shared, max_broadcast_rows)
+    if shared is None:
+        return rows.subtract(known)
+    unseen = hashed.join(shared, "row_hash", "left_anti").select(*rows.columns)
+    alike, stored = (side.join(shared, "row_hash", "left_semi").select(*rows.columns) for side in (hashed, stored))
+    return unseen.unionByName(alike.subtract(stored))
