@@ -71,7 +71,8 @@ class StoredRows:
 class DedupeAppender:
     """Appends each distinct tracking row the first time it is seen.
 
-    A batch's rows are compared with the rows already stored for the same games.
+    A batch's rows are compared with the rows already stored for the same games. The batch is read
+    again for each step, which takes less room than a copy of it.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
@@ -80,15 +81,13 @@ class DedupeAppender:
         self.rows = StoredRows(spark, self.root, buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows, games = _as_tracking(batch).distinct(), batch.select("game_id").distinct()
-            stored = self.rows.read(games)
-            if stored is not None:
-                rows = rows.subtract(_as_tracking(stored.where(F.col("batch") < batch_id)))
-            self.rows.write(rows, games, batch_id)
-        finally:
-            batch.unpersist()
+        rows, games = _as_tracking(batch), batch.select("game_id").distinct().checkpoint()
+        stored = self.rows.read(games)
+        if stored is None:
+            rows = quality.dedupe_tracking(rows)
+        else:
+            rows = quality.new_rows(rows, _as_tracking(stored.where(F.col("batch") < batch_id)))
+        self.rows.write(rows, games, batch_id)
 
     def current(self) -> DataFrame:
         stored = read_if_exists(self.spark, self.rows.data)
