@@ -18,11 +18,12 @@ def settled_frames(tracking: DataFrame) -> DataFrame:
     """One row per object and tracked frame, with the conflicts between its rows settled.
 
     ``club`` is the one on most of the object's frames (of equal ones the smallest), ``place`` the
-    largest ``(x, y)`` without nulls, and each other measure its largest value. Repeated rows collapse
-    before the shuffle.
+    largest ``(x, y)`` without nulls, and each other measure its largest value. Rows are shuffled once,
+    by object; all later steps on one object's frames find them together.
     """
     place = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.struct("x", "y"))
     rows = tracking.where(F.col("player_id").isNotNull() | (F.col("display_name") == BALL_NAME)).withColumn("place", place)
+    rows = rows.select(*TRACKING_KEY, "club", "place", "s", "a", "dis", "dir").repartition(*PARTICIPATION_KEY)
     largest = [F.max(c).alias(c) for c in ("place", "s", "a", "dis", "dir")]
     per_club = rows.groupBy(*TRACKING_KEY, "club").agg(*largest)
     usual = F.mode("club", True).over(Window.partitionBy(*PARTICIPATION_KEY))
