@@ -171,7 +171,9 @@ def dedupe_tracking(tracking: DataFrame, max_broadcast_rows: int = DEFAULT_BROAD
     repeated = _shared_hashes(repeated, max_broadcast_rows)
     if repeated is None:
         return tracking.distinct()
-    single = hashed.join(repeated, "row_hash", "left_anti").select(*tracking.columns)
+    # Comparing rows turns -0.0 into 0.0, so rows that aren't compared get the same.
+    values = [(F.col(name) + 0.0).alias(name) if kind == "double" else F.col(name) for name, kind in tracking.dtypes]
+    single = hashed.join(repeated, "row_hash", "left_anti").select(*values)
     return single.unionByName(hashed.join(repeated, "row_hash", "left_semi").select(*tracking.columns).distinct())
 
 
