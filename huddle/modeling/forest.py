@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,6 +19,8 @@ from huddle.operators.metrics import probability_of_one
 from huddle.settings import PLAY_DATE_KEY, ForestSettings
 
 WEIGHT = "weight"
+# Forests that are fitted side by side.
+FITTED_TOGETHER = 3
 
 
 def forest(settings: ForestSettings = ForestSettings()) -> RandomForestClassifier:
@@ -78,6 +84,12 @@ def fit_weighted(train: DataFrame, settings: ForestSettings = ForestSettings())
     return pipeline.fit(with_class_weight(train, settings.label, WEIGHT))
 
 
+def side_by_side(jobs: list[Callable]) -> list:
+    """The results of independent jobs, in order. A few run at a time, so that no core waits for the last tasks of one fit."""
+    with ThreadPool(FITTED_TOGETHER) as pool:
+        return pool.map(lambda job: job(), [inheritable_thread_target(job) for job in jobs], chunksize=1)
+
+
 def tune(
     train: DataFrame,
     settings: ForestSettings = ForestSettings(),

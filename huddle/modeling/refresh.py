@@ -15,6 +15,7 @@ others is never read.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ REPORT = (
 )
 RECORD = f"{REPORT}, run string, model_path string"
 # Rows per task when a model is fitted.
-FIT_ROWS = 1_000_000
+FIT_ROWS = 20_000
 
 
 def finished_weeks(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,11 +119,17 @@ def refresh_weeks(t: Tables, folder: str, settings: ForestSettings = ForestSetti
     finished = finished_weeks(spark, folder)
     records = {(row.season, row.week): row for row in finished.collect()}
     run = f"run-{uuid.uuid4().hex}"
-    for season, week, tracking_rows, quarantined_rows in take_in(t, folder, run, finished):
+    arrived = take_in(t, folder, run, finished)
+    runs = {when: row.run for when, row in records.items()} | {(season, week): run for season, week, *_ in arrived}
+
+    def fit_before(now: tuple[int, int]) -> PipelineModel | None:
+        before = _features(spark, folder, [(*when, name) for when, name in runs.items() if when < now])
+        return None if before is None else fit_candidate(encoding.complete_numerics(before, settings.numeric_features), settings)
+
+    candidates = forest.side_by_side([partial(fit_before, (season, week)) for season, week, *_ in arrived])
+    for (season, week, tracking_rows, quarantined_rows), candidate in zip(arrived, candidates, strict=True):
         now = _features(spark, folder, [(season, week, run)])
         past = {when: row for when, row in records.items() if when < (season, week)}
-        before = _features(spark, folder, [(*when, row.run) for when, row in past.items()])
-        candidate = None if before is None else fit_candidate(encoding.complete_numerics(before, settings.numeric_features), settings)
         promotions = [when for when, row in past.items() if row.promoted]
         serving = forest.load_model(past[max(promotions)].model_path) if promotions else None
         labelled, old, new = 0, None, None
