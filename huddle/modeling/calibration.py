@@ -7,6 +7,7 @@ positive. It never changes the order of two scores.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from huddle.modeling import forest, split
 from huddle.settings import PLAY_KEY, ForestSettings
+from huddle.sources import union_by_name
 
 FOLDS = 5
 # Scores are rounded to so many digits before the regression, so it sees at most 10,001 rows.
@@ -35,13 +37,16 @@ def unseen_scores(train: DataFrame, settings: ForestSettings = ForestSettings(),
     A fold is left out when the rows outside it lack a label.
     """
     dealt = split.hash_folds(train, PLAY_KEY, folds, settings.seed).checkpoint()
-    scored = dealt.select(F.lit(0.0).alias("probability"), settings.label).where(F.lit(False))
-    for fold in range(folds):
+    none = dealt.select(F.lit(0.0).alias("probability"), settings.label).where(F.lit(False))
+
+    def score_fold(fold: int) -> DataFrame:
         others = dealt.where(F.col("fold") != fold)
-        if split.has_both_labels(others, settings.label):
-            part = forest.score(forest.fit_weighted(others, settings), dealt.where(F.col("fold") == fold))
-            scored = scored.unionByName(part.select("probability", settings.label))
-    return scored
+        if not split.has_both_labels(others, settings.label):
+            return none
+        scored = forest.score(forest.fit_weighted(others, settings), dealt.where(F.col("fold") == fold))
+        return scored.select("probability", settings.label)
+
+    return union_by_name(forest.side_by_side([partial(score_fold, fold) for fold in range(folds)]))
 
 
 def fit_calibration(scored: DataFrame, label: str = "label") -> IsotonicRegressionModel:
