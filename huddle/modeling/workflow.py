@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import logging
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.tuning import TrainValidationSplitModel
@@ -84,11 +85,13 @@ def search_settings(
     train, test = (sides.where(F.col("split") == side) for side in ("train", "test"))
     parts = [(train.where(F.col("fold") != k), train.where(F.col("fold") == k)) for k in range(folds)]
     parts = [part for part in parts if all(split.has_both_labels(rows, settings.label) for rows in part)]
-    found = []
-    for combination in itertools.product(*values.values()):
-        candidate = replace(settings, **dict(zip(values, combination, strict=True)))
-        areas = [_auc(forest.score(forest.fit_weighted(fitted, candidate), left_out)).first()[0] for fitted, left_out in parts]
-        found.append((candidate, sum(areas) / len(areas) if areas else None))
+    candidates = [replace(settings, **dict(zip(values, chosen, strict=True))) for chosen in itertools.product(*values.values())]
+
+    def area(candidate: ForestSettings, fitted: DataFrame, left_out: DataFrame) -> float:
+        return _auc(forest.score(forest.fit_weighted(fitted, candidate), left_out)).first()[0]
+
+    areas = iter(forest.side_by_side([partial(area, candidate, *part) for candidate in candidates for part in parts]))
+    found = [(candidate, sum(next(areas) for _ in parts) / len(parts) if parts else None) for candidate in candidates]
     best = max(range(len(found)), key=lambda k: (found[k][1] is not None, found[k][1] or 0.0, -k))
     tested = None
     if split.has_both_labels(train, settings.label):
@@ -116,8 +119,9 @@ def backtest_weeks(examples: DataFrame, games: DataFrame, folder: str, settings:
     rows = encoding.complete_numerics(examples, settings.numeric_features).join(weeks, "game_id").checkpoint()
     place = F.struct("season", "week")
     order = [tuple(row) for row in rows.select("season", "week").distinct().orderBy("season", "week").collect()]
-    label, both = settings.label, []
-    for season, week in order[1:]:
+    label = settings.label
+
+    def predict(season: int, week: int) -> str:
         now = F.struct(F.lit(season).alias("season"), F.lit(week).alias("week"))
         fitted, scored = rows.where(place < now), rows.where(place == now)
         if split.has_both_labels(fitted, label):
@@ -128,7 +132,9 @@ def backtest_weeks(examples: DataFrame, games: DataFrame, folder: str, settings:
             scored = scored.withColumn("probability", F.lit(None).cast("double"))
         scored = scored.select("season", "week", *FEATURE_KEY, label, "probability").withColumn("train_rows", F.lit(fitted.count()))
         scored.write.mode("overwrite").parquet(f"{folder}/scores/{season}-{week}")
-        both.append(f"{folder}/scores/{season}-{week}")
+        return f"{folder}/scores/{season}-{week}"
+
+    both = forest.side_by_side([partial(predict, *when) for when in order[1:]])
     keys = ["season", "week"]
     if not both:
         schema = "season int, week int, train_rows long, test_rows long, positives long, roc_auc double, plays long, top_pick_hits long, hit_rate double"
