@@ -55,6 +55,17 @@ class StoredRows:
         write_partitions(rows.withColumns(place), self.data, ["bucket", "batch"])
         write_partitions(games.withColumns(place), self.games, ["bucket", "batch"])
 
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """Store a batch's rows in one pass; return their games, or None if there are no rows."""
+        place = {"bucket": _bucket(self.buckets), "batch": F.lit(batch_id)}
+        write_partitions(rows.withColumns(place), self.data, ["bucket", "batch"])
+        stored = read_if_exists(self.spark, f"{self.data}/bucket=*/batch={batch_id}", base=self.data)
+        if stored is None:
+            return None
+        games = stored.select("game_id").distinct().checkpoint()
+        write_partitions(games.withColumns(place), self.games, ["bucket", "batch"])
+        return games
+
     def read(self, games: DataFrame) -> DataFrame | None:
         """Stored rows of ``games`` with their ``batch``, or None without any."""
         buckets = games.select(_bucket(self.buckets)).distinct().collect()
@@ -136,7 +147,8 @@ class GameRefresher:
     the game, then batch. For each touched game the result is rebuilt from all
     of its stored rows, whenever they arrived, and written as that game's new
     version. Late rows therefore change their play's rows. Games stay a
-    distributed table throughout.
+    distributed table throughout. A batch is read once; a game of which it holds
+    no needed row keeps its result.
     """
 
     def __init__(
@@ -157,16 +169,11 @@ class GameRefresher:
         self.table = VersionedGameTable(spark, f"{self.root}/result")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            games = batch.select("game_id").distinct()
-            self.frames.write(self.keep(batch), games, batch_id)
-            stored = self.frames.read(games)
-            if stored is not None:
-                frames = stored.where(F.col("batch") <= batch_id).drop("bucket", "batch")
-                self.table.write_version(self.build(frames, games), games, batch_id)
-        finally:
-            batch.unpersist()
+        games = self.frames.add(self.keep(batch), batch_id)
+        stored = None if games is None else self.frames.read(games)
+        if stored is not None:
+            frames = stored.where(F.col("batch") <= batch_id).drop("bucket", "batch")
+            self.table.write_version(self.build(frames, games), games, batch_id)
 
     def compact(self, through_batch: int) -> None:
         """Snapshot the result as of a completed batch (see ``VersionedGameTable.compact``)."""

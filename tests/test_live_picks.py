@@ -65,6 +65,26 @@ def test_a_batch_reads_only_folders_that_hold_its_games(spark, tmp_path):
     assert stored.read(spark.createDataFrame([(9,)], "game_id long")) is None
 
 
+def test_a_batch_is_stored_in_one_pass(spark, tmp_path):
+    """Only games with needed rows are rebuilt, and the arriving rows are not copied."""
+    rows = tracking_df(spark, [frame(game, 1, 10, 1, None, "AAA", None, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for game in (1, 2)])
+    copied = []
+
+    def keep(batch):
+        copied.append(batch.is_cached)
+        return batch.where("game_id = 1")
+
+    def build(frames, games):
+        return frames.join(games, "game_id").select("game_id", "frame_id")
+
+    refresher = updaters.GameRefresher(spark, str(tmp_path), keep, build, ["game_id", "frame_id"])
+    for batch in (0, 1, 1):
+        refresher(rows.withColumn("frame_id", F.lit(batch)), batch)
+    refresher(rows.where("game_id = 2"), 2)
+    assert sorted(tuple(row) for row in refresher.current().collect()) == [(1, 0), (1, 1)]
+    assert copied == [False] * 4
+
+
 def test_latest_values_after_compaction(spark, tmp_path):
     table = LatestValues(spark, str(tmp_path), ["k"])
     for batch in range(5):
