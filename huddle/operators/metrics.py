@@ -64,8 +64,8 @@ def score_counts(df: DataFrame, score: str = "score", label: str = "label", by:
     distinct scores, so a bucket holds about ``ROWS_PER_BUCKET`` of them.
     """
     is_pos = F.col(label) == 1.0
-    base = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    counts = base.groupBy(*by, F.col(score).alias("score")).agg(
+    # Null scores go once the counts are stored: a filter up here would compute each row's score a second time.
+    counts = df.where(F.col(label).isNotNull()).groupBy(*by, F.col(score).alias("score")).agg(
         count_where(is_pos).alias("pos"),
         count_where(~is_pos).alias("neg"),
     )
@@ -77,7 +77,7 @@ def rank_counts(counts: DataFrame, by: tuple[str, ...] = (), buckets: int | None
 
     See ``score_counts``; this is its second half, for counts made elsewhere.
     """
-    counts = counts.checkpoint()
+    counts = counts.checkpoint().where(F.col("score").isNotNull())
     if buckets is None:
         distinct = counts.count()
         buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, -(-distinct // ROWS_PER_BUCKET)))

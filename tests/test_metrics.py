@@ -108,3 +108,17 @@ def test_summarize_per_group(spark):
     r = metrics.summarize(df, by=("g",)).first()
     assert (r.rows, r.positives, r.tp, r.fn) == (8, 4, 2, 2)
     assert r.roc_auc == pytest.approx(13 / 16)
+
+
+def test_each_score_is_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def scored(number):
+        calls.add(1)
+        return None if number == 9 else number / 10
+
+    rows = spark.range(10).select(scored("id").alias("score"), (F.col("id") % 2).cast("double").alias("label"))
+    pairs = [(n / 10, float(n % 2)) for n in range(9)]
+    assert metrics.roc_auc(rows).first()[0] == pytest.approx(brute_auc(pairs))
+    assert calls.value == 10
