@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -106,15 +107,34 @@ def tune(
     """
     pipeline, rf = classifier_pipeline(settings)
     evaluator = BinaryClassificationEvaluator(labelCol=settings.label, metricName="areaUnderROC")
+    candidates = param_grid(rf, settings, values)
+    weighted = with_class_weight(train, settings.label, WEIGHT)
+    if len(candidates) == 1:
+        return _validate_only(pipeline, candidates, evaluator, weighted, settings)
     tvs = TrainValidationSplit(
         estimator=pipeline,
-        estimatorParamMaps=param_grid(rf, settings, values),
+        estimatorParamMaps=candidates,
         evaluator=evaluator,
         trainRatio=settings.validation_train_ratio,
         parallelism=parallelism,
         seed=settings.seed,
     )
-    return tvs.fit(with_class_weight(train, settings.label, WEIGHT))
+    return tvs.fit(weighted)
+
+
+def _validate_only(pipeline: Pipeline, candidates: list[dict], evaluator: BinaryClassificationEvaluator, weighted: DataFrame, settings: ForestSettings) -> TrainValidationSplitModel:
+    """What ``TrainValidationSplit`` returns for a single candidate. Its last fit need not wait for the validation."""
+    drawn = weighted.withColumn("_drawn", F.rand(settings.seed))
+    left_out = F.col("_drawn") >= settings.validation_train_ratio
+
+    def validate() -> float:
+        return evaluator.evaluate(pipeline.fit(drawn.where(~left_out), candidates[0]).transform(drawn.where(left_out)))
+
+    area, model = side_by_side([validate, partial(pipeline.fit, weighted, candidates[0])])
+    tuned = TrainValidationSplitModel(model, [area])
+    for param, value in ((tuned.estimator, pipeline), (tuned.estimatorParamMaps, candidates), (tuned.evaluator, evaluator)):
+        tuned.set(param, value)
+    return tuned
 
 
 def save_model(model: PipelineModel | TrainValidationSplitModel, path: str) -> None:

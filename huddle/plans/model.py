@@ -29,12 +29,12 @@ _CACHE: dict[tuple, object] = {}
 
 
 def files_state(spark: SparkSession, data_dir: str) -> tuple:
-    """Number, size and newest change of the files behind the feature tables; reads no columns."""
+    """Number, size and newest change of the files behind the feature tables; the files are listed, not read."""
     files = [
-        spark.read.parquet(table_path(data_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        spark.read.format("binaryFile").load(table_path(data_dir, name)).select("path", "length", "modificationTime")
         for name in ("tracking", "plays", "players", "player_play")
     ]
-    found = union_by_name(files).distinct().agg(F.count("*"), F.sum("file_size"), F.max("file_modification_time")).first()
+    found = union_by_name(files).agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first()
     return tuple(found)
 
 

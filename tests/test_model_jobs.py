@@ -69,3 +69,10 @@ def test_new_files_in_a_folder_are_noticed(spark, tmp_path):
     spark.read.parquet(f"{data_dir('odd')}/tracking.parquet").write.mode("append").parquet(f"{tmp_path}/tracking.parquet")
     spark.read.parquet(f"{data_dir('odd')}/plays.parquet").write.mode("append").parquet(f"{tmp_path}/plays.parquet")
     assert model.labelled_examples(spark, str(tmp_path)).count() > before
+
+
+def test_files_are_listed_and_not_read(spark, tmp_path):
+    """A file without rows counts too."""
+    for name in ("tracking", "plays", "players", "player_play"):
+        spark.range(0).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert model.files_state(spark, str(tmp_path))[0] == 4

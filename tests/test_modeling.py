@@ -145,3 +145,18 @@ def test_settings_search_and_weekly_backtest(spark, tmp_path):
             best[key] = max(best.get(key, (-1.0, 0, 0.0)), (r.probability, -r.player_id, r.label))
         assert (row.plays, row.top_pick_hits) == (len(best), sum(b[2] == 1 for b in best.values()))
         assert row.positives == sum(r.label == 1 for r in scored) and row.roc_auc > 0.55
+
+
+def test_a_single_candidate_is_validated_while_the_forest_is_fitted(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(k, rng.random(), float(rng.random() < 0.4), "ab"[k % 2]) for k in range(400)]
+    train = spark.createDataFrame(rows, "k int, x double, label double, kind string").checkpoint()
+    small = ForestSettings(num_trees=5, max_depth=3, min_instances_per_node=5, numeric_features=("x",), categorical_features=("kind",))
+    together, run = [], forest.side_by_side
+    monkeypatch.setattr(forest, "side_by_side", lambda jobs: together.append(len(jobs)) or run(jobs))
+    single = forest.tune(train, small)
+    several = forest.tune(train, small, values={"max_depth": [3, 3]})
+    assert together == [2]
+    assert single.validationMetrics * 2 == pytest.approx(several.validationMetrics)
+    assert forest.forest_stage(single).toDebugString.split("\n", 1)[1] == forest.forest_stage(several).toDebugString.split("\n", 1)[1]
+    assert forest.tuning_report(single).count() == 1
